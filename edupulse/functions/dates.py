@@ -16,7 +16,7 @@ def _col(c) -> Column:
 
 def day_to_date(c) -> Column:
     """``yyyyMMdd`` text to a date; malformed text gives null."""
-    return F.try_to_date(_col(c), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(c), "yyyyMMdd")
 
 
 def utc_timestamp(c, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:

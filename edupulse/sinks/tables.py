@@ -57,12 +57,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._version: int | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.path}/_versions"
 
     def current_version(self) -> int | None:
+        """The newest committed version (remembered after this object's own commits)."""
+        if self._version is not None:
+            return self._version
         try:
             row = (self.spark.read.schema("version bigint").json(self._log)
                    .agg(F.max("version").alias("v")).first())
@@ -88,6 +92,7 @@ class VersionedTable:
         writer.parquet(self.version_path(version))
         (self.spark.createDataFrame([(version,)], "version bigint").coalesce(1)
          .write.mode("append").json(self._log))
+        self._version = version
         return version
 
 
