@@ -331,3 +331,7 @@ FROM {spec.landing} WHERE file = '{spec.file}'""")
 
 
 QUARANTINE_BAD_LINES_SQL = _quarantine_sql()
+
+LOAD_QUIZ_DETAILS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS target, dt, dn, count(*) AS rows FROM ({sql}) GROUP BY ALL"
+    for table, sql in QUIZ_DETAIL_SQL.items())
