@@ -33,7 +33,7 @@ def classify_quiz(messages: DataFrame) -> DataFrame:
     """Every message with its parsed fields and ``valid``."""
     parts = split_fields(F.col("value"), QUIZ_FIELDS)
     df = messages.select(
-        "partition", "offset", "value", "timestamp",
+        "topic", "partition", "offset", "value", "timestamp",
         strict_signed_bigint(F.get(parts, 0)).alias("userid"),
         strict_signed_bigint(F.get(parts, 1)).alias("courseid"),
         strict_signed_bigint(F.get(parts, 2)).alias("pointid"),

@@ -28,7 +28,7 @@ def classify_pages(messages: DataFrame) -> DataFrame:
     """Every message with its 12 text fields and ``valid`` (the value is a JSON object)."""
     obj = json_object(F.col("value"), PAGE_SCHEMA)
     return messages.select(
-        "partition", "offset", "timestamp", "value",
+        "topic", "partition", "offset", "timestamp", "value",
         *[obj.getField(f).alias(f) for f in S.PAGE_EVENT_FIELDS],
         obj.isNotNull().alias("valid"))
 

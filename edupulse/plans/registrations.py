@@ -28,7 +28,7 @@ def classify_registrations(messages: DataFrame) -> DataFrame:
     """Every message with its parsed fields, platform and ``valid``."""
     parts = split_fields(F.col("value"), REGISTER_FIELDS)
     df = messages.select(
-        "partition", "offset", "value", "timestamp",
+        "topic", "partition", "offset", "value", "timestamp",
         F.get(parts, 0).alias("uid"), F.get(parts, 1).alias("appid"),
         utc_timestamp(F.get(parts, 2)).alias("createtime"))
     df = df.withColumn("platform", _platform(F.col("appid")))

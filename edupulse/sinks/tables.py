@@ -114,16 +114,23 @@ class ChangeLogTable:
 
     def changes(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            df = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        return df.withColumn(self.BATCH, F.col(self.BATCH).cast("bigint"))
+
+    @staticmethod
+    def latest(df: DataFrame, keys: list[str], batch_col: str | None = None) -> DataFrame:
+        """For each key its row of the newest batch (``batch_col``), or any one row."""
+        if batch_col is None:
+            return df.dropDuplicates(keys)
+        w = Window.partitionBy(*keys).orderBy(F.col(batch_col).desc())
+        return (df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+                .drop("_rn", batch_col))
 
     def read(self) -> DataFrame | None:
         """Current rows: for each key the row of its newest batch."""
         df = self.changes()
         if df is None:
             return None
-        df = df.withColumn(self.BATCH, F.col(self.BATCH).cast("bigint"))
-        w = Window.partitionBy(*self.keys).orderBy(F.col(self.BATCH).desc())
-        return (df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                .drop("_rn", self.BATCH))
+        return self.latest(df, self.keys, self.BATCH)
