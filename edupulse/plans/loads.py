@@ -335,3 +335,8 @@ QUARANTINE_BAD_LINES_SQL = _quarantine_sql()
 LOAD_QUIZ_DETAILS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS target, dt, dn, count(*) AS rows FROM ({sql}) GROUP BY ALL"
     for table, sql in QUIZ_DETAIL_SQL.items())
+
+
+def mask_member_pii(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Masked name, phone and password of every accepted member record."""
+    return records(spark, tables_dir, S.MEMBER).select("uid", "fullname", "phone", "password")

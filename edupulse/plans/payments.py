@@ -17,7 +17,9 @@ from edupulse.plans.loads import (MEMBER_DETAIL_SQL, PAYMENT_DETAIL_SQL, VIP_LEV
                                   lookup, records)
 from edupulse.sinks.tables import VersionedTable
 
-ZERO = F.lit(0).cast("decimal(20,4)")
+def _zero():
+    return F.lit(0).cast("decimal(20,4)")
+
 # Day whose changes the history preview shows, and the day of the payer reports.
 PREVIEW_DAY = "20240308"
 REPORT_DAY = "20240307"
@@ -55,7 +57,7 @@ def daily_payment_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One history delta per member, site and day: amount paid and highest level name."""
     return (payments_with_vip_level(spark, tables_dir)
             .groupBy("uid", "dn", "dt")
-            .agg(F.coalesce(F.sum("paymoney"), ZERO).cast("decimal(20,4)").alias("paymoney"),
+            .agg(F.coalesce(F.sum("paymoney"), _zero()).cast("decimal(20,4)").alias("paymoney"),
                  F.max("vip_level").alias("vip_level"))
             .select("uid", "dn", "dt", "paymoney", "vip_level",
                     day_to_date("dt").alias("start_time"), open_end().alias("end_time")))
@@ -65,7 +67,7 @@ def daily_payment_delta_by_level(spark: SparkSession, tables_dir: str) -> DataFr
     """Amount paid per member, VIP level name, site and day."""
     return (payments_with_vip_level(spark, tables_dir)
             .groupBy("uid", "vip_level", "dn", "dt")
-            .agg(F.coalesce(F.sum("paymoney"), ZERO).cast("decimal(20,4)").alias("paymoney")))
+            .agg(F.coalesce(F.sum("paymoney"), _zero()).cast("decimal(20,4)").alias("paymoney")))
 
 
 def rebuild_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +169,7 @@ def member_lifetime_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (payments(spark, tables_dir).groupBy("uid", "dn")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.count("amount").alias("valid_payments"),
-                 F.coalesce(F.sum("amount"), ZERO).cast("decimal(20,4)").alias("total"),
+                 F.coalesce(F.sum("amount"), _zero()).cast("decimal(20,4)").alias("total"),
                  F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")))
 
 
@@ -175,7 +177,7 @@ def site_vip_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, payment count and paying members per day, site and VIP level name."""
     return (payments_with_vip_level(spark, tables_dir).groupBy("dt", "dn", "vip_level")
             .agg(F.count(F.lit(1)).alias("payments"),
-                 F.coalesce(F.sum("paymoney"), ZERO).cast("decimal(20,4)").alias("revenue"),
+                 F.coalesce(F.sum("paymoney"), _zero()).cast("decimal(20,4)").alias("revenue"),
                  F.count_distinct("uid").alias("payers")))
 
 

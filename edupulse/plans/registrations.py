@@ -140,3 +140,18 @@ SELECT createtime::DATE AS day, platform, count(*) AS registrations,
   count(DISTINCT uid) AS distinct_users
 FROM ({REGISTER_PARSED_SQL}) WHERE platform IS NOT NULL AND createtime IS NOT NULL GROUP BY ALL
 """
+
+REPLAY_TOPIC = "register_topic_replay"
+
+
+def publish_register_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyless messages that replaying every registration line writes, malformed
+    lines included."""
+    from edupulse.plans.pages import to_messages
+    return to_messages(read_topic(spark, tables_dir, REGISTER_TOPIC), REPLAY_TOPIC)
+
+
+PUBLISH_REGISTER_LINES_SQL = f"""
+SELECT '{REPLAY_TOPIC}' AS topic, NULL::VARCHAR AS key, value
+FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM register_topic)
+"""

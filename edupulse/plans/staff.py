@@ -81,19 +81,21 @@ def staff_with_dept(spark, tables_dir):
         "id", "name", "sal", "deptno", "dname", "loc")
 
 
-RANK_ORDER = [F.col("sal").asc_nulls_first(), F.col("id").asc_nulls_first(),
-              F.col("name").asc_nulls_first()]
+def rank_order():
+    """Salary ascending (nulls first), then id, then name."""
+    return [F.col("sal").asc_nulls_first(), F.col("id").asc_nulls_first(),
+            F.col("name").asc_nulls_first()]
 
 
 def staff_global_rank(spark, tables_dir):
     """Position of every row by salary, then id and name, over the whole table."""
-    return scalable_row_number(staff(spark, tables_dir), RANK_ORDER).select(
+    return scalable_row_number(staff(spark, tables_dir), rank_order()).select(
         *STAFF_COLUMNS, "rn")
 
 
 def staff_rank_in_dept(spark, tables_dir):
     """Position by salary, then id and name, within each department."""
-    return scalable_row_number(staff(spark, tables_dir), RANK_ORDER, ["deptno"]).select(
+    return scalable_row_number(staff(spark, tables_dir), rank_order(), ["deptno"]).select(
         *STAFF_COLUMNS, "rn")
 
 
@@ -117,7 +119,7 @@ def staff_any_n(spark, tables_dir, n: int = SAMPLE_ROWS):
 
 def rank_with_window(df: DataFrame) -> DataFrame:
     """The plain window form of the department ranking, for small inputs."""
-    w = Window.partitionBy("deptno").orderBy(*RANK_ORDER)
+    w = Window.partitionBy("deptno").orderBy(*rank_order())
     return df.withColumn("rn", F.row_number().over(w))
 
 
