@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from edupulse.plans.answers import answers
 
-PRIOR = 5.0
+PRIOR = 50.0
 EPS = 1e-6
 
 
