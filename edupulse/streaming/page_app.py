@@ -4,10 +4,11 @@ provinces and the ledger.
 Messages are parsed once; the IP ranges are joined as static data (bucketed, see
 :mod:`edupulse.operators.ranges`).  One streaming aggregation keeps three kinds of
 keyed state: per page (count and smallest neighbour pair), per province (count) and per
-topic partition (greatest offset).  ``foreachBatch`` receives the absolute values of
-the changed keys and maintains the serving tables: page rows with their conversion
-rate (rates are only set on pages already in the table), province totals, the
-top-three snapshot and the ledger, each batch writing under its own batch id.
+topic partition (greatest offset).  The keys are few (pages, provinces, topic
+partitions), so the query runs in complete mode and ``foreachBatch`` receives the whole
+current result: page rows with their conversion rate (rates are only set on pages
+already in the result), province totals, the top-three snapshot and the ledger, each
+batch writing under its own batch id.
 """
 
 from __future__ import annotations
@@ -75,43 +76,28 @@ class PageServingTables:
         self.ledger = ChangeLogTable(spark, f"{base}/offset_manager",
                                      ["groupid", "topic", "partition"])
 
-    @staticmethod
-    def _newest(table: ChangeLogTable, changed: DataFrame, batch_id: int) -> DataFrame:
-        """Current rows as of this batch: earlier batches overlaid with this batch's keys."""
-        before = table.changes()
-        if before is not None:
-            before = before.where(F.col(table.BATCH) < batch_id).select(
-                *changed.columns, table.BATCH)
-            cur = ChangeLogTable.latest(before, table.keys, table.BATCH)
-            cur = cur.join(changed.select(*table.keys), table.keys, "left_anti")
-            return cur.unionByName(changed)
-        return changed
-
-    def write(self, changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+    def write(self, current: DataFrame, batch_id: int) -> None:
+        """Store the complete current result of one batch (pages, provinces and
+        partitions are few, so the complete result is small)."""
+        current = current.persist()
         try:
-            pages = changed.where(F.col("kind") == "page").select(
+            pages = current.where(F.col("kind") == "page").select(
                 "page_id", F.col("pair.last_page_id").alias("last_page_id"),
                 F.col("pair.next_page_id").alias("next_page_id"), "num")
-            all_pages = self._newest(self.pages, pages.withColumn("jump_rate", F.lit(None).cast("string")),
-                                     batch_id).drop("jump_rate")
-            rates = conversion(all_pages.select("page_id", "num")).select("page_id", "jump_rate")
-            touched = all_pages.join(pages.select("page_id"), "page_id", "left_semi")
-            rated = all_pages.join(rates, "page_id", "inner")
-            out = touched.unionByName(rated.drop("jump_rate")).dropDuplicates(["page_id"])
-            self.pages.write_batch(out.join(rates, "page_id", "left").select(
-                "page_id", "last_page_id", "next_page_id", "num", "jump_rate"), batch_id)
-
-            provinces = changed.where(F.col("kind") == "province").select("province", "num")
+            # Rates are attached to pages already in the result only: an update, never
+            # an insert of a page without events.
+            rates = conversion(pages.select("page_id", "num")).select("page_id", "jump_rate")
+            self.pages.write_batch(pages.join(rates, "page_id", "left"), batch_id)
+
+            provinces = current.where(F.col("kind") == "province").select("province", "num")
             self.provinces.write_batch(provinces, batch_id)
-            totals = self._newest(self.provinces, provinces, batch_id)
-            self.top.replace(top_provinces_of(totals))
+            self.top.replace(top_provinces_of(provinces))
 
-            self.ledger.write_batch(changed.where(F.col("kind") == "offset").select(
+            self.ledger.write_batch(current.where(F.col("kind") == "offset").select(
                 F.lit(GROUP).alias("groupid"), "topic", "partition",
                 (F.col("max_offset") + 1).alias("untiloffset")), batch_id)
         finally:
-            changed.unpersist()
+            current.unpersist()
 
 
 def start_page_app(spark: SparkSession, source: str, ranges: DataFrame, base: str,
@@ -120,7 +106,7 @@ def start_page_app(spark: SparkSession, source: str, ranges: DataFrame, base: st
     tables = PageServingTables(spark, base)
     stream = read_topic_stream(spark, source, max_files_per_trigger)
     state = running_state(keyed_records(stream, ranges))
-    return start(state, checkpoint, foreach_batch=tables.write, output_mode="update",
+    return start(state, checkpoint, foreach_batch=tables.write, output_mode="complete",
                  every=every, available_now=available_now)
 
 

@@ -112,3 +112,13 @@ def test_prediction_learns_question_difficulty(spark):
     scored = predict(model, test)
     acc = scored.select(F.avg(((F.col("p_correct") >= 0.5) == F.col("is_correct")).cast("double"))).first()[0]
     assert acc >= 0.85 > max(model[2], 1 - model[2])
+
+
+def test_topic_parse_job_quarantines_rejects(spark, sf001, tmp_path):
+    from edupulse.plans.topic_jobs import write_topic_parse
+    out = write_topic_parse(spark, sf001, "quiz_topic", str(tmp_path))
+    assert out.count() == answers.parse_quiz_records(spark, sf001).count()
+    rejects = spark.read.parquet(str(tmp_path / "quarantine" / "quiz_topic"))
+    raw = spark.read.parquet(os.path.join(sf001, "quiz_topic.parquet")).dropDuplicates(
+        ["topic", "partition", "offset"])
+    assert rejects.count() + out.count() == raw.count()
