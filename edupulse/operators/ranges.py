@@ -25,7 +25,7 @@ def bucketed_ranges(ranges: DataFrame, start: str = "ip_start", end: str = "ip_e
 
 
 def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only after counting the rows (a cheap action on reference data)."""
+    """Broadcast hint only after counting the rows (a cheap action on lookup data)."""
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
