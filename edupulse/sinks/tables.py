@@ -96,6 +96,10 @@ class VersionedTable:
         return version
 
 
+# Streaming applications fold their change sets into a compacted base this often.
+COMPACT_EVERY = 100
+
+
 class ChangeLogTable:
     """Keyed serving table kept as per-batch change sets, read as newest row per key."""
 
@@ -120,17 +124,42 @@ class ChangeLogTable:
         return df.withColumn(self.BATCH, F.col(self.BATCH).cast("bigint"))
 
     @staticmethod
-    def latest(df: DataFrame, keys: list[str], batch_col: str | None = None) -> DataFrame:
+    def latest(df: DataFrame, keys: list[str], batch_col: str | None = None,
+               keep_batch: bool = False) -> DataFrame:
         """For each key its row of the newest batch (``batch_col``), or any one row."""
         if batch_col is None:
             return df.dropDuplicates(keys)
         w = Window.partitionBy(*keys).orderBy(F.col(batch_col).desc())
-        return (df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-                .drop("_rn", batch_col))
+        out = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        return out if keep_batch else out.drop(batch_col)
+
+    @property
+    def _base(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}_base")
+
+    def _all_rows(self) -> DataFrame | None:
+        """Compacted base plus the change sets written after it, with their batch ids."""
+        changes = self.changes()
+        base = self._base.read()
+        if base is None:
+            return changes
+        upto = base.agg(F.max(self.BATCH)).first()[0]
+        if changes is None:
+            return base
+        newer = changes.where(F.col(self.BATCH) > F.lit(upto))
+        return base.unionByName(newer.select(*base.columns))
 
     def read(self) -> DataFrame | None:
         """Current rows: for each key the row of its newest batch."""
-        df = self.changes()
+        df = self._all_rows()
         if df is None:
             return None
         return self.latest(df, self.keys, self.BATCH)
+
+    def compact(self) -> int | None:
+        """Fold all change sets into a new base version, so reads stop growing with the
+        number of batches.  Change sets stay in place; readers skip those the base holds."""
+        df = self._all_rows()
+        if df is None:
+            return None
+        return self._base.replace(self.latest(df, self.keys, self.BATCH, keep_batch=True))

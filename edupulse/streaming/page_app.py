@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from edupulse.functions.ip import ip_to_number
 from edupulse.functions.text import field_at
-from edupulse.operators.ranges import bucketed_ranges
+from edupulse.operators.ranges import MAX_BROADCAST_RANGES, bucketed_ranges, size_checked_broadcast
 from edupulse.plans.ledger import GROUPS
 from edupulse.plans.pages import (_page_id, classify_pages, conversion, ip_ranges,
                                   top_provinces_of)
-from edupulse.sinks.tables import ChangeLogTable, VersionedTable
+from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable, VersionedTable
 from edupulse.sources.topics import read_topic_stream
 from edupulse.streaming.runner import run_to_end, start, topic_glob
 
@@ -34,7 +34,7 @@ def keyed_records(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     parsed = classify_pages(messages)
     ids = {c: _page_id(c) for c in ("last_page_id", "page_id", "next_page_id")}
     parsed = parsed.withColumns(ids).withColumn("_ip", ip_to_number("ip"))
-    buckets = F.broadcast(bucketed_ranges(ranges))
+    buckets = size_checked_broadcast(bucketed_ranges(ranges), MAX_BROADCAST_RANGES)
     located = parsed.join(
         buckets, (F.shiftright(F.col("_ip"), 16) == F.col("_bucket"))
         & (F.col("_ip") >= F.col("ip_start")) & (F.col("_ip") <= F.col("ip_end")), "left")
@@ -96,6 +96,10 @@ class PageServingTables:
             self.ledger.write_batch(current.where(F.col("kind") == "offset").select(
                 F.lit(GROUP).alias("groupid"), "topic", "partition",
                 (F.col("max_offset") + 1).alias("untiloffset")), batch_id)
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                self.pages.compact()
+                self.provinces.compact()
+                self.ledger.compact()
         finally:
             current.unpersist()
 

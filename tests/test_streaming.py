@@ -122,3 +122,12 @@ def test_topic_parse_job_quarantines_rejects(spark, sf001, tmp_path):
     raw = spark.read.parquet(os.path.join(sf001, "quiz_topic.parquet")).dropDuplicates(
         ["topic", "partition", "offset"])
     assert rejects.count() + out.count() == raw.count()
+
+
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    table = ChangeLogTable(spark, str(tmp_path / "c"), ["k"])
+    table.write_batch(spark.createDataFrame([(1, 5), (2, 7)], "k int, v int"), 0)
+    table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
+    table.compact()
+    table.write_batch(spark.createDataFrame([(2, 8), (3, 1)], "k int, v int"), 2)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 8), (3, 1)]
