@@ -163,25 +163,28 @@ def load_qz_website(spark, tables_dir):
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines no load can accept: not a JSON object, or an object without its id.
 
-    One scan per landing table.  Only the entity id is parsed (a one-field schema per
-    file, chosen by the file name), so the cost is close to reading the lines once.
+    One scan per landing table.  Only the entity id is parsed, with a one-field schema
+    chosen by the file name, and each line is parsed once, so the cost is close to
+    reading the lines.
     """
     out = None
     for landing in ("ods_log_lines", "ods_catalog_lines"):
         specs = [s for s in S.ALL_SPECS if s.landing == landing]
-        lines = landed_lines(spark, tables_dir, landing)
-        obj = None
-        ident = None
+        lines = landed_lines(spark, tables_dir, landing, [s.file for s in specs], spread_out=True)
+        # Per line: its id text when the line is an object, "" when the object lacks it,
+        # null when the line is not a JSON object.
+        probe = None
         for spec in specs:
             parsed = json_object(F.col("line"), f"`{spec.entity_id}` string")
+            value = F.when(parsed.isNotNull(),
+                           F.coalesce(parsed.getField(spec.entity_id), F.lit("")))
             is_file = F.col("file") == spec.file
-            obj = F.when(is_file, parsed.isNotNull()) if obj is None else obj.when(is_file, parsed.isNotNull())
-            raw_id = parsed.getField(spec.entity_id)
-            typed = F.when(raw_id.rlike(r"^-?[0-9]+$"), raw_id.try_cast("bigint"))
-            ident = F.when(is_file, typed) if ident is None else ident.when(is_file, typed)
-        known = F.col("file").isin([s.file for s in specs])
-        reason = F.when(~obj, F.lit("not_json")).when(ident.isNull(), F.lit("missing_id"))
-        df = (lines.where(known).select("file", "dt", "line", reason.alias("reason"))
+            probe = F.when(is_file, value) if probe is None else probe.when(is_file, value)
+        df = lines.withColumn("_id", probe)
+        typed = F.when(F.col("_id").rlike(r"^-?[0-9]+$"), F.col("_id").try_cast("bigint"))
+        reason = F.when(F.col("_id").isNull(), F.lit("not_json")).when(typed.isNull(),
+                                                                       F.lit("missing_id"))
+        df = (df.select("file", "dt", "line", reason.alias("reason"))
               .where(F.col("reason").isNotNull()))
         out = df if out is None else out.unionByName(df)
     return out

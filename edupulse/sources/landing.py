@@ -19,11 +19,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over the cluster's cores before CPU-heavy parsing.
+
+    A large input already scans as many splits and is left alone; a few big
+    unsplittable files (one row group each) would otherwise be parsed by one task
+    each.  Only the number of planned splits is inspected; no job runs.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def landed_lines(spark: SparkSession, tables_dir: str, landing: str,
-                 files: str | list[str] | None = None) -> DataFrame:
-    """Rows ``(file, dt, line)`` of a landing table, optionally for some files only."""
+                 files: str | list[str] | None = None, spread_out: bool = False) -> DataFrame:
+    """Rows ``(file, dt, line)`` of a landing table, optionally for some files only.
+
+    ``spread_out`` spreads an under-split scan over the cores (see :func:`spread`); it
+    pays off when every line of a large table is parsed.
+    """
     df = read_table(spark, tables_dir, landing).select("file", "dt", "line")
     if files is not None:
         names = [files] if isinstance(files, str) else list(files)
         df = df.where(F.col("file").isin(names))
-    return df
+    return spread(df) if spread_out else df
