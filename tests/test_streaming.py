@@ -38,7 +38,14 @@ def test_quiz_stream_restarts_equal_batch(spark, sf001, tmp_path):
         os.rename(tmp_path / "chunks" / f"part{i}", src / f"part{i}")
         q = quiz_app.start_quiz_app(spark, glob, base, ckpt, max_files_per_trigger=1,
                                     available_now=True)
+        r = quiz_app.start_quiz_rejects(spark, glob, base, ckpt + "_rejects",
+                                        max_files_per_trigger=1, available_now=True)
         run_to_end(q)
+        run_to_end(r)
+    rejects = spark.read.parquet(os.path.join(base, "quarantine", "quiz_topic"))
+    assert rejects.count() == answers.quiz_rejects(
+        spark.read.parquet(os.path.join(sf001, "quiz_topic.parquet")).dropDuplicates(
+            ["topic", "partition", "offset"])).count()
     tables = quiz_app.QuizServingTables(spark, base)
     cols = ["userid", "courseid", "pointid", "qz_sum", "qz_count", "qz_istrue", "first_time"]
     want = answers.point_mastery(spark, sf001).select(*cols)
@@ -131,3 +138,14 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path):
     table.compact()
     table.write_batch(spark.createDataFrame([(2, 8), (3, 1)], "k int, v int"), 2)
     assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 8), (3, 1)]
+
+
+def test_registration_windows_stream_equals_batch(spark, sf001, tmp_path):
+    _split_topic(spark, sf001, "register_topic", str(tmp_path / "src"), 3)
+    q = register_app.start_windows(spark, str(tmp_path / "src" / "*" / "*.parquet"),
+                                   str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                                   max_files_per_trigger=1, available_now=True)
+    run_to_end(q)
+    got = ChangeLogTable(spark, str(tmp_path / "out" / "registration_windows"),
+                         ["window_start", "platform"]).read()
+    assert rows_of_spark(got) == rows_of_spark(registrations.registration_windows(spark, sf001))
