@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edupulse import schemas as S
 from edupulse.functions.text import mask_name, mask_password, mask_phone
 from edupulse.operators.latest import one_latest_row
+from edupulse.operators.merge import upsert
 from edupulse.operators.records import (STATUS, good_records, parse_records,
                                         rejected_lines)
 from edupulse.sinks.tables import VersionedTable, write_partitions
@@ -214,11 +215,8 @@ def run_lookup_load(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     table = VersionedTable(spark, f"{warehouse}/{spec.table}")
     incoming = lookup(spark, tables_dir, spec)
     current = table.read()
-    if current is None:
-        merged = incoming
-    else:
-        kept = current.join(incoming.select(*spec.keys), list(spec.keys), "left_anti")
-        merged = kept.select(*spec.names).unionByName(incoming)
+    merged = incoming if current is None else upsert(current.select(*spec.names), incoming,
+                                                     list(spec.keys))
     table.replace(merged)
     parsed = parsed_lines(spark, tables_dir, spec, keep_landed=True)
     write_partitions(rejected_lines(parsed), f"{warehouse}/quarantine/{spec.table}", ("dt",))

@@ -81,6 +81,14 @@ def staff_with_dept(spark, tables_dir):
         "id", "name", "sal", "deptno", "dname", "loc")
 
 
+def staff_with_dept_on(spark, tables_dir):
+    """Inner join on differently named keys (the department's number is called ``id``
+    in that file layout); both key columns are kept."""
+    s = staff(spark, tables_dir)
+    d = departments(spark, tables_dir).withColumnRenamed("deptno", "dept_id")
+    return s.join(d, s["deptno"] == d["dept_id"], "inner")
+
+
 def rank_order():
     """Salary ascending (nulls first), then id, then name."""
     return [F.col("sal").asc_nulls_first(), F.col("id").asc_nulls_first(),
