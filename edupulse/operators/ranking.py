@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edupulse.operators.joins import join_null_safe
-from edupulse.session import shared_dir
+from edupulse.session import reliable_checkpoint
 
 
 def _order_columns(order):
@@ -25,15 +25,13 @@ def scalable_row_number(df: DataFrame, order: list, partition_by: list[str] | No
     """Add ``name``: the 1-based position of each row in ``order`` within its group."""
     partition_by = list(partition_by or [])
     order = _order_columns(order)
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-    n = num_partitions or sc.defaultParallelism
+    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     # Range bounds come from sampling, so two evaluations may cut differently.  The
     # task assignment is therefore checkpointed (written once to the shared checkpoint
     # folder) and both the local numbering and the per-task counts read that one copy.
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_by], *order)
-              .withColumn("_task", F.spark_partition_id())).checkpoint(eager=True)
+    ranged = reliable_checkpoint(
+        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_by], *order)
+        .withColumn("_task", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_task", *partition_by).orderBy(*order)))
     counts = ranged.groupBy("_task", *partition_by).agg(F.count(F.lit(1)).alias("_n"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.plans.answers import answers
+from edupulse.session import reliable_checkpoint
 
 PRIOR = 50.0
 EPS = 1e-6
@@ -28,27 +29,37 @@ def _logit(p: Column) -> Column:
     return F.log(p / (F.lit(1.0) - p))
 
 
-def fit(history: DataFrame, prior: float = PRIOR) -> tuple[DataFrame, DataFrame, float]:
-    """Learner and question rates from answer rows (``userid, courseid, questionid,
-    is_correct``); returns ``(learners, questions, overall_rate)``.  The overall rate is
-    a single number computed by one aggregation."""
-    overall = history.agg(F.avg(F.col("is_correct").cast("double"))).first()[0]
-    overall = 0.5 if overall is None else float(overall)
+def answer_pairs(history: DataFrame) -> DataFrame:
+    """Attempts and correct attempts per learner, course and question (one aggregation
+    with map-side combining; a heavy learner adds one row per question)."""
+    return history.groupBy("userid", "courseid", "questionid").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("is_correct").alias("correct"))
+
+
+def fit_pairs(pairs: DataFrame, prior: float = PRIOR) -> tuple[DataFrame, DataFrame, float]:
+    """Learner and question rates from per-pair counts; returns
+    ``(learners, questions, overall_rate)``.  The overall rate is one number."""
+    row = pairs.agg(F.sum("correct").alias("k"), F.sum("attempts").alias("n")).first()
+    overall = float(row["k"]) / float(row["n"]) if row["n"] else 0.5
     o = F.lit(overall)
 
     def smoothed(k, n):
         return (k + F.lit(prior) * o) / (n + F.lit(prior))
 
-    learners = (history.groupBy("userid").agg(F.count(F.lit(1)).alias("n"),
-                                              F.count_if("is_correct").alias("k"))
+    learners = (pairs.groupBy("userid").agg(F.sum("attempts").alias("n"), F.sum("correct").alias("k"))
                 .select("userid", smoothed(F.col("k"), F.col("n")).alias("learner_rate")))
-    questions = (history.groupBy("courseid", "questionid")
-                 .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_correct").alias("k"))
+    questions = (pairs.groupBy("courseid", "questionid")
+                 .agg(F.sum("attempts").alias("n"), F.sum("correct").alias("k"))
                  .select("courseid", "questionid",
                          smoothed(F.col("k"), F.col("n")).alias("question_rate")))
     return learners, questions, overall
 
 
+def fit(history: DataFrame, prior: float = PRIOR) -> tuple[DataFrame, DataFrame, float]:
+    """Model from answer rows (``userid, courseid, questionid, is_correct``)."""
+    return fit_pairs(answer_pairs(history), prior)
+
+
 def predict(model: tuple[DataFrame, DataFrame, float], pairs: DataFrame) -> DataFrame:
     """Adds ``p_correct`` to rows with ``userid, courseid, questionid``; unseen learners
     or questions fall back to the overall rate."""
@@ -65,12 +76,11 @@ def predict_answer_correctness(spark: SparkSession, tables_dir: str) -> DataFram
     """Predicted chance of a correct answer for every learner and question answered so far.
 
     Pairs are distinct ``(userid, courseid, questionid)`` of the answers, so the output
-    grows with activity, never with learners times questions.
+    grows with activity, never with learners times questions.  The pair counts are
+    computed once and checkpointed: the model and the scored rows all read that copy.
     """
     history = answers(spark, tables_dir).select("userid", "courseid", "questionid", "is_correct")
-    model = fit(history)
-    pairs = history.groupBy("userid", "courseid", "questionid").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count_if("is_correct").alias("correct"))
-    return predict(model, pairs).select(
+    pairs = reliable_checkpoint(answer_pairs(history))
+    return predict(fit_pairs(pairs), pairs).select(
         "userid", "courseid", "questionid", "attempts", "correct", "learner_rate",
         "question_rate", "p_correct")
