@@ -29,10 +29,14 @@ def compact(df: DataFrame, partition_by: tuple[str, ...] | list[str] = ()) -> Da
 
 
 def write_partitions(df: DataFrame, path: str, partition_by=("dt", "dn"),
-                     max_records_per_file: int | None = None) -> None:
-    """Overwrite only the partitions present in ``df``."""
-    writer = (compact(df, tuple(partition_by)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic"))
+                     max_records_per_file: int | None = None, rebalance: bool = True) -> None:
+    """Overwrite only the partitions present in ``df``.
+
+    ``rebalance=False`` writes the rows as they are partitioned, for inputs already
+    clustered by the partition columns.
+    """
+    df = compact(df, tuple(partition_by)) if rebalance else df
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.partitionBy(*partition_by).parquet(path)
