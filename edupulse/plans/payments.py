@@ -15,6 +15,7 @@ from edupulse.operators.history import advance_history, preview_changes, rebuild
 from edupulse.operators.joins import join_null_safe
 from edupulse.plans.loads import (MEMBER_DETAIL_SQL, PAYMENT_DETAIL_SQL, VIP_LEVEL_LOOKUP_SQL,
                                   lookup, records)
+from edupulse.sinks.history_store import PaymentHistoryStore
 from edupulse.sinks.tables import VersionedTable
 
 def _zero():
@@ -82,34 +83,18 @@ def replace_payment_history(spark: SparkSession, tables_dir: str, warehouse: str
     return table.read()
 
 
-def apply_payment_day(spark: SparkSession, table: VersionedTable, deltas: DataFrame,
-                      day: str) -> DataFrame:
-    """Daily job: apply day ``day`` (``yyyyMMdd``) to the stored history.
-
-    The result is written as the next version of the table, which also cuts the
-    lineage, so a long run of days never builds an ever-deeper plan.
-    """
-    date = _dt.datetime.strptime(day, "%Y%m%d").date()
-    current = table.read()
-    if current is None:
-        current = deltas.where(F.lit(False)).select(
-            "uid", "dn", "paymoney", "vip_level", "start_time", "end_time")
-    delta = deltas.where(F.col("dt") == day)
-    table.replace(advance_history(current, delta, date))
-    return table.read()
-
-
 def advance_payment_history(spark: SparkSession, tables_dir: str,
                             warehouse: str | None = None) -> DataFrame:
-    """Apply every payment day in order to an empty history, one day per job run.
+    """Apply every payment day in order to an empty history, one daily run per day.
 
-    The day list is the distinct ``dt`` values of the deltas: one entry per calendar
-    day, bounded by the calendar and not by the data volume.
+    Each run reads only the open rows and writes the rows it closes plus the new open
+    rows (see :class:`edupulse.sinks.history_store.PaymentHistoryStore`).  The day list
+    is the distinct ``dt`` values of the deltas: bounded by the calendar, not the data.
     """
     if warehouse is None:
         from edupulse.session import new_run_dir
         warehouse = new_run_dir(spark, "payment-history")
-    table = VersionedTable(spark, f"{warehouse}/dws_member_zipper")
+    store = PaymentHistoryStore(spark, f"{warehouse}/dws_member_zipper")
     # The deltas are computed once and stored by day; each daily run then reads only
     # its own partition instead of re-parsing the payment log.
     staged = f"{warehouse}/daily_payment_delta"
@@ -117,12 +102,9 @@ def advance_payment_history(spark: SparkSession, tables_dir: str,
      .write.mode("overwrite").partitionBy("dt").parquet(staged))
     deltas = spark.read.parquet(staged)
     days = sorted(r["dt"] for r in deltas.select("dt").distinct().collect())
-    result = None
     for day in days:
-        result = apply_payment_day(spark, table, deltas, day)
-    if result is None:
-        return rebuild_history(deltas)
-    return result
+        store.apply_day(deltas.where(F.col("dt") == day), day)
+    return store.read()
 
 
 def preview_history_changes(spark: SparkSession, tables_dir: str,

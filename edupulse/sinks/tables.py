@@ -62,6 +62,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._version: int | None = None
+        self._tag: str | None = None
 
     @property
     def _log(self) -> str:
@@ -87,16 +88,32 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(version))
 
-    def replace(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as the next version and make it current; returns the version."""
+    def current_tag(self) -> str | None:
+        """The tag stored with the current version's commit record, if any."""
+        version = self.current_version()
+        if version is None:
+            return None
+        if self._tag is not None:
+            return self._tag
+        row = (self.spark.read.schema("version bigint, tag string").json(self._log)
+               .where(F.col("version") == version).first())
+        return None if row is None else row["tag"]
+
+    def replace(self, df: DataFrame, partition_by: tuple[str, ...] = (),
+                rebalance: bool = True, tag: str | None = None) -> int:
+        """Write ``df`` as the next version and make it current; returns the version.
+
+        ``tag`` is kept in the commit record (for example the day a version reflects).
+        """
         version = (self.current_version() or 0) + 1
-        writer = compact(df, partition_by).write.mode("overwrite")
+        writer = (compact(df, partition_by) if rebalance else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
-        (self.spark.createDataFrame([(version,)], "version bigint").coalesce(1)
+        (self.spark.createDataFrame([(version, tag)], "version bigint, tag string").coalesce(1)
          .write.mode("append").json(self._log))
         self._version = version
+        self._tag = tag
         return version
 
 
