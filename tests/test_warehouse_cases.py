@@ -159,3 +159,12 @@ def test_archive_splits_days_at_midnight(spark, tables, tmp_path):
     got = sorted(map(tuple, archive_app.read_archive(spark, base).collect()))
     assert got == [("page_topic", "20240301", "v1"), ("page_topic", "20240302", "{bad")]
     assert any(f.endswith(".snappy") for _, _, fs in os.walk(base) for f in fs)
+
+
+def test_member_warehouse_job_writes_every_table(spark, sf001, tmp_path):
+    got = {r.target: r.rows for r in members.write_member_warehouse(spark, sf001, str(tmp_path)).collect()}
+    assert got["dwd_member"] == loads.load_member_detail(spark, sf001).count()
+    assert got["dwd_base_ad"] == loads.load_ad_lookup(spark, sf001).count()
+    assert got["dws_member"] == members.build_member_wide(spark, sf001).count()
+    assert set(got) == {"dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney", "dwd_base_ad",
+                        "dwd_base_website", "dwd_vip_level", "dws_member", "dws_member_zipper"}
