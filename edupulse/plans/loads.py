@@ -38,6 +38,11 @@ def records(spark: SparkSession, tables_dir: str, spec: S.RecordSpec) -> DataFra
     return _finish(spec, good_records(parsed_lines(spark, tables_dir, spec), spec))
 
 
+def read_detail(spark: SparkSession, detail_dir: str, spec: S.RecordSpec) -> DataFrame:
+    """A written detail table, with its own column types (``dt`` and ``dn`` stay text)."""
+    return spark.read.schema(spec.ddl).parquet(f"{detail_dir.rstrip('/')}/{spec.table}").select(*spec.names)
+
+
 def _finish(spec: S.RecordSpec, df: DataFrame) -> DataFrame:
     if spec is S.MEMBER:
         return mask_member(df)

@@ -168,3 +168,13 @@ def test_member_warehouse_job_writes_every_table(spark, sf001, tmp_path):
     assert got["dws_member"] == members.build_member_wide(spark, sf001).count()
     assert set(got) == {"dwd_member", "dwd_member_regtype", "dwd_pcentermempaymoney", "dwd_base_ad",
                         "dwd_base_website", "dwd_vip_level", "dws_member", "dws_member_zipper"}
+
+
+def test_warehouse_from_detail_tables_equals_warehouse_from_lines(spark, tmp_path):
+    from tests.oracle import rows_of_spark
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    details = str(tmp_path / "details")
+    loads.load_all_quiz_details(spark, small, details)
+    from_details = quiz_dims.write_quiz_warehouse(spark, small, str(tmp_path / "a"), details)
+    from_lines = quiz_dims.write_quiz_warehouse(spark, small, str(tmp_path / "b"))
+    assert rows_of_spark(from_details) == rows_of_spark(from_lines)
