@@ -11,19 +11,18 @@ def _col(c) -> Column:
 
 
 def keep_ends(c, head: int, tail: int, fill: str, short_fill: str | None = None) -> Column:
-    """Keep the first ``head`` and last ``tail`` characters with ``fill`` between them.
+    """The first ``head`` and last ``tail`` characters with ``fill`` between them.
 
-    Characters are Unicode code points.  Values shorter than ``head + tail`` keep what
-    fits unless ``short_fill`` is given, which then replaces values under ``head``
-    characters.  Null stays null.
+    Characters are Unicode code points; the two ends may overlap on short values.  A
+    value shorter than ``head`` becomes ``short_fill`` when one is given.  Null stays
+    null.
     """
     c = _col(c)
-    first = F.substring(c, 1, head)
-    last = F.when(F.length(c) >= tail, F.substring(c, -tail, tail)).otherwise(F.lit("")) if tail else F.lit("")
-    masked = F.concat(first, F.lit(fill), last)
+    masked = F.concat(F.substring(c, 1, head), F.lit(fill),
+                      F.substring(c, -tail, tail) if tail else F.lit(""))
     if short_fill is not None:
         masked = F.when(F.length(c) < head, F.lit(short_fill)).otherwise(masked)
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(masked)
+    return F.when(c.isNotNull(), masked)
 
 
 def mask_name(c) -> Column:
@@ -34,10 +33,7 @@ def mask_name(c) -> Column:
 
 def mask_phone(c) -> Column:
     """First three characters, five stars, last three; under three characters gives five stars."""
-    c = _col(c)
-    return (F.when(c.isNull(), c)
-            .when(F.length(c) < 3, F.lit("*****"))
-            .otherwise(F.concat(F.substring(c, 1, 3), F.lit("*****"), F.substring(c, -3, 3))))
+    return keep_ends(c, 3, 3, "*****", short_fill="*****")
 
 
 def mask_password(c) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from edupulse import schemas as S
 from edupulse.functions.dates import day_to_date, open_end
 from edupulse.functions.typing import money_amount
-from edupulse.operators.history import advance_history, preview_changes, rebuild_history
+from edupulse.operators.history import preview_changes, rebuild_history
 from edupulse.operators.joins import join_null_safe
 from edupulse.plans.loads import (MEMBER_DETAIL_SQL, PAYMENT_DETAIL_SQL, VIP_LEVEL_LOOKUP_SQL,
                                   lookup, records)
