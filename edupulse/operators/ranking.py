@@ -25,7 +25,7 @@ def scalable_row_number(df: DataFrame, order: list, partition_by: list[str] | No
     """Add ``name``: the 1-based position of each row in ``order`` within its group."""
     partition_by = list(partition_by or [])
     order = _order_columns(order)
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from sampling, so two evaluations may cut differently.  The
     # task assignment is therefore checkpointed (written once to the shared checkpoint
     # folder) and both the local numbering and the per-task counts read that one copy.

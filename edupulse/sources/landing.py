@@ -26,10 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     unsplittable files (one row group each) would otherwise be parsed by one task
     each.  Only the number of planned splits is inspected; no job runs.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def landed_lines(spark: SparkSession, tables_dir: str, landing: str,
