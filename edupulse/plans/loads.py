@@ -228,11 +228,19 @@ def run_lookup_load(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     return table.read()
 
 
-def load_all_quiz_details(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
-    """Load the 17 quiz files; one row per written ``(target, dt, dn)`` with its row count."""
+def load_all_quiz_details(spark: SparkSession, tables_dir: str, warehouse: str,
+                          concurrent_loads: int = 4) -> DataFrame:
+    """Load the 17 quiz files; one row per written ``(target, dt, dn)`` with its row count.
+
+    The loads are independent, so up to ``concurrent_loads`` of them are submitted at
+    once: small catalog files then share the cluster instead of waiting in line.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=concurrent_loads) as pool:
+        tables = list(pool.map(lambda spec: run_detail_load(spark, tables_dir, spec, warehouse),
+                               S.QUIZ_SPECS))
     out = None
-    for spec in S.QUIZ_SPECS:
-        written = run_detail_load(spark, tables_dir, spec, warehouse)
+    for spec, written in zip(S.QUIZ_SPECS, tables):
         counts = (written.groupBy("dt", "dn").count()
                   .select(F.lit(spec.table).alias("target"), "dt", "dn",
                           F.col("count").alias("rows")))
