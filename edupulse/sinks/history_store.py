@@ -16,6 +16,7 @@ use the newest generation.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,13 +92,24 @@ class PaymentHistoryStore:
         """Store rows: the open ones as the next open version, the closed ones in the
         folder of ``day`` (or, for a whole rewrite, in a folder per closing day)."""
         closed = rows.where(F.col("end_time") != open_end())
-        if day is None:
-            (closed.withColumn("end_day", F.date_format("end_time", "yyyyMMdd"))
-             .write.mode("overwrite").partitionBy("end_day").parquet(f"{self._path(g)}/closed"))
-        else:
-            closed.write.mode("overwrite").parquet(f"{self._path(g)}/closed/end_day={day}")
-        self._open(g).replace(rows.where(F.col("end_time") == open_end()), rebalance=False,
-                              tag=self._day)
+
+        def write_closed():
+            if day is None:
+                (closed.withColumn("end_day", F.date_format("end_time", "yyyyMMdd"))
+                 .write.mode("overwrite").partitionBy("end_day")
+                 .parquet(f"{self._path(g)}/closed"))
+            else:
+                closed.write.mode("overwrite").parquet(f"{self._path(g)}/closed/end_day={day}")
+
+        # The closed rows and the open version are disjoint outputs; write them together
+        # and make the open version current only after both are written.
+        table = self._open(g)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            pending = pool.submit(write_closed)
+            version = table.write_version(rows.where(F.col("end_time") == open_end()),
+                                          rebalance=False)
+            pending.result()
+        table.commit(version, self._day)
 
     def apply_day(self, delta: DataFrame, day: str) -> None:
         """Apply one day's deltas (``uid, dn, paymoney, vip_level``); idempotent."""

@@ -99,21 +99,31 @@ class VersionedTable:
                .where(F.col("version") == version).first())
         return None if row is None else row["tag"]
 
-    def replace(self, df: DataFrame, partition_by: tuple[str, ...] = (),
-                rebalance: bool = True, tag: str | None = None) -> int:
-        """Write ``df`` as the next version and make it current; returns the version.
-
-        ``tag`` is kept in the commit record (for example the day a version reflects).
-        """
+    def write_version(self, df: DataFrame, partition_by: tuple[str, ...] = (),
+                      rebalance: bool = True) -> int:
+        """Write ``df`` as the next version without making it current yet."""
         version = (self.current_version() or 0) + 1
         writer = (compact(df, partition_by) if rebalance else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
+        return version
+
+    def commit(self, version: int, tag: str | None = None) -> None:
+        """Make a written version current; ``tag`` is kept in the commit record."""
         (self.spark.createDataFrame([(version, tag)], "version bigint, tag string").coalesce(1)
          .write.mode("append").json(self._log))
         self._version = version
         self._tag = tag
+
+    def replace(self, df: DataFrame, partition_by: tuple[str, ...] = (),
+                rebalance: bool = True, tag: str | None = None) -> int:
+        """Write ``df`` as the next version and make it current; returns the version.
+
+        ``tag`` is kept in the commit record (for example the day a version reflects).
+        """
+        version = self.write_version(df, partition_by, rebalance)
+        self.commit(version, tag)
         return version
 
 
