@@ -13,6 +13,8 @@ batch writing under its own batch id.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +80,8 @@ class PageServingTables:
 
     def write(self, current: DataFrame, batch_id: int) -> None:
         """Store the complete current result of one batch (pages, provinces and
-        partitions are few, so the complete result is small)."""
+        partitions are few, so the complete result is small).  The four outputs are
+        independent and are written together."""
         current = current.persist()
         try:
             pages = current.where(F.col("kind") == "page").select(
@@ -87,15 +90,17 @@ class PageServingTables:
             # Rates are attached to pages already in the result only: an update, never
             # an insert of a page without events.
             rates = conversion(pages.select("page_id", "num")).select("page_id", "jump_rate")
-            self.pages.write_batch(pages.join(rates, "page_id", "left"), batch_id)
-
             provinces = current.where(F.col("kind") == "province").select("province", "num")
-            self.provinces.write_batch(provinces, batch_id)
-            self.top.replace(top_provinces_of(provinces))
-
-            self.ledger.write_batch(current.where(F.col("kind") == "offset").select(
+            ledger = current.where(F.col("kind") == "offset").select(
                 F.lit(GROUP).alias("groupid"), "topic", "partition",
-                (F.col("max_offset") + 1).alias("untiloffset")), batch_id)
+                (F.col("max_offset") + 1).alias("untiloffset"))
+            jobs = [lambda: self.pages.write_batch(pages.join(rates, "page_id", "left"), batch_id),
+                    lambda: self.provinces.write_batch(provinces, batch_id),
+                    lambda: self.top.replace(top_provinces_of(provinces)),
+                    lambda: self.ledger.write_batch(ledger, batch_id)]
+            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+                for done in [pool.submit(job) for job in jobs]:
+                    done.result()
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 self.pages.compact()
                 self.provinces.compact()
