@@ -13,6 +13,7 @@ from edupulse.functions.dates import day_to_date, open_end
 from edupulse.functions.typing import money_amount
 from edupulse.operators.history import preview_changes, rebuild_history
 from edupulse.operators.joins import join_null_safe
+from edupulse.operators.ranges import size_checked_broadcast
 from edupulse.plans.loads import (MEMBER_DETAIL_SQL, PAYMENT_DETAIL_SQL, VIP_LEVEL_LOOKUP_SQL,
                                   lookup, records)
 from edupulse.sinks.history_store import PaymentHistoryStore
@@ -21,6 +22,8 @@ from edupulse.sinks.tables import VersionedTable
 def _zero():
     return F.lit(0).cast("decimal(20,4)")
 
+# Lookups (VIP levels, ads, member sites) are broadcast up to this many rows.
+MAX_LOOKUP_ROWS = 1_000_000
 # Day whose changes the history preview shows, and the day of the payer reports.
 PREVIEW_DAY = "20240308"
 REPORT_DAY = "20240307"
@@ -45,10 +48,12 @@ def vip_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payments_with_vip_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments whose ``(vip_id, dn)`` names a known VIP level, with that level's name.
 
-    The VIP lookup has one row per key and does not grow with traffic; adaptive
-    execution broadcasts it when its measured size is small.
+    The VIP lookup has one row per level and site and does not grow with traffic, while
+    its few keys would be very hot in a shuffled join; it is broadcast after a count
+    confirms its size.
     """
-    levels = vip_levels(spark, tables_dir).select("vip_id", "dn", "vip_level")
+    levels = size_checked_broadcast(
+        vip_levels(spark, tables_dir).select("vip_id", "dn", "vip_level"), MAX_LOOKUP_ROWS)
     return (payments(spark, tables_dir).join(levels, ["vip_id", "dn"], "inner")
             .select("uid", F.col("amount").alias("paymoney"), "siteid", "vip_id", "vip_level",
                     "dt", "dn"))
