@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm.blocks import Block, filter_blocks, map_blocks
-from edupulse.llm.ngrams import held_out, labelled_counts, learn_idf, ngram_counts, tfidf
+from edupulse.llm.ngrams import draw_labelled, held_out, labelled_counts, learn_idf, ngram_counts, tfidf
 
 UNDETERMINED = "und"
 BITS, SIZES = 11, (2, 3)
@@ -46,7 +46,7 @@ def train_languages(labelled: DataFrame, per_language: int = 400, clusters: int
     A text farther from every centroid than any text of the sample, by a tenth, counts as
     being in no known language.
     """
-    counts, langs = labelled_counts(labelled, "lang", per_language, BITS, letter_counts)
+    counts, langs = labelled_counts(draw_labelled(labelled, "lang", per_language), "lang", BITS, letter_counts)
     idf = learn_idf(counts)
     vectors = tfidf(counts, idf)
     parts = {lang: cluster_centroids(vectors[langs == lang], clusters) for lang in sorted(set(langs))

@@ -64,22 +64,23 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def labelled_counts(labelled: DataFrame, label: str, per_label: int, bits: int,
-                    count: Callable[[Block], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """N-gram counts and labels of about ``per_label`` rows of each label.
-
-    ``labelled`` has doc_id, text and the label column.  Rows are drawn by a hash of their
-    id, so the draw is the same every time, and only their count vectors (made by ``count``)
-    travel to the driver.
-    """
-    totals = {r[0]: r[1] for r in labelled.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+def draw_labelled(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, drawn by a hash of doc_id: the same every time."""
+    totals = {r[0]: r[1] for r in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not totals:
-        return np.zeros((0, 1 << bits), np.float32), np.zeros(0, object)
+        return rows.limit(0)
     steps = 1 << 30
     share = F.create_map(*[F.lit(x) for k, v in totals.items()
                            for x in (k, min(steps, steps * per_label // v))])
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(steps)) < F.element_at(share, F.col(label)))
+    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(steps)) < F.element_at(share, F.col(label)))
+
 
+def labelled_counts(drawn: DataFrame, label: str, bits: int,
+                    count: Callable[[Block], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Count vectors (made by ``count``) and labels of rows drawn to learn from.
+
+    Only the vectors travel to the driver, in an order that does not depend on partitions.
+    """
     def work(block: Block) -> pa.RecordBatch:
         counts = np.minimum(count(block), 65535).astype(np.uint16)
         return pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm.blocks import Block, filter_blocks, map_blocks
-from edupulse.llm.ngrams import held_out, labelled_counts, learn_idf, ngram_counts, tfidf
+from edupulse.llm.ngrams import draw_labelled, held_out, labelled_counts, learn_idf, ngram_counts, tfidf
 
 BITS, SIZES = 12, (1, 2, 3)
 THRESHOLD = 0.3
@@ -62,10 +62,15 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(length > 0, length, 1)
 
 
-def train_quality(labelled: DataFrame, per_label: int = 1500, dims: int = 64,
+def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 1500, dims: int = 64,
                   neighbours: int = 15) -> QualityModel:
-    """Learn from doc_id, text and quality (0 or 1) of about ``per_label`` rows of each label."""
-    counts, labels = labelled_counts(labelled, "quality", per_label, BITS, style_counts)
+    """Learn from about ``per_label`` documents of each quality (0 or 1) in ``labels``.
+
+    The labels are drawn first, so a few thousand ids are broadcast to the documents.
+    """
+    drawn = draw_labelled(labels.select("doc_id", "quality"), "quality", per_label)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    counts, labels = labelled_counts(labelled, "quality", BITS, style_counts)
     idf = learn_idf(counts)
     vectors = tfidf(counts, idf)
     axes = latent_axes(vectors, dims) if len(vectors) else np.zeros((1 << BITS, 1), np.float32)
@@ -108,16 +113,15 @@ def keep_good_quality(docs: DataFrame, model: QualityModel, threshold: float = T
     return filter_blocks(docs, lambda block: _votes(shared.value, block) >= threshold)
 
 
-def quality_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled documents that models may learn from: doc_id, text, quality."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "quality")
-    return docs.where(~held_out(F.col("doc_id"))).join(labels, "doc_id")
+def learnable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality labels without those of the documents kept for checks."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return labels.where(~held_out(F.col("doc_id")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score and class of every document; a fifth of them is never learned from."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    scored = score_quality(docs, train_quality(quality_examples(spark, tables_dir)))
+    scored = score_quality(docs, train_quality(docs, learnable_labels(spark, tables_dir)))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
