@@ -70,3 +70,19 @@ def filter_blocks(docs: DataFrame, keep: Callable[[Block], np.ndarray]) -> DataF
         for block in text_blocks(batches):
             yield block.rows.filter(pa.array(keep(block), pa.bool_()))
     return docs.mapInArrow(run, docs.schema)
+
+
+def groups_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, regrouped so that each table holds one key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if held and b > a and held[-1].column(key)[-1].as_py() != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if b > a:
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -15,6 +15,8 @@ from edupulse.llm.ngrams import draw_labelled, held_out, labelled_counts, learn_
 
 UNDETERMINED = "und"
 BITS, SIZES = 11, (2, 3)
+# Fewer n-grams (about 40 letters) say too little to call a text foreign.
+EVIDENCE = 80
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -44,7 +46,7 @@ def train_languages(labelled: DataFrame, per_language: int = 400, clusters: int
     """Learn centroids from doc_id, text and lang of about ``per_language`` rows a language.
 
     A text farther from every centroid than any text of the sample, by a tenth, counts as
-    being in no known language.
+    being in no known language, unless it is very short.
     """
     counts, langs = labelled_counts(draw_labelled(labelled, "lang", per_language), "lang", BITS, letter_counts)
     idf = learn_idf(counts)
@@ -54,20 +56,22 @@ def train_languages(labelled: DataFrame, per_language: int = 400, clusters: int
     if not parts:
         return LanguageModel(idf, np.zeros((0, 1 << BITS), np.float32), np.zeros(0, object), 1.0)
     centroids = np.concatenate(list(parts.values())).astype(np.float32)
-    nearest = (vectors[vectors.any(1)] @ centroids.T).max(1)
+    nearest = (vectors[counts.sum(1) >= EVIDENCE] @ centroids.T).max(1, initial=0)
     return LanguageModel(idf, centroids, np.repeat(list(parts), [len(c) for c in parts.values()]).astype(object),
-                         float(1.1 * (1 - nearest.min())))
+                         float(1.1 * (1 - nearest.min(initial=1))))
 
 
-def _nearest(model: LanguageModel, block: Block) -> tuple[list[str], np.ndarray]:
-    """Language and cosine of each text; without letters or centroids undetermined and 0."""
+def _nearest(model: LanguageModel, block: Block) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, cosine and rejection of each text; undetermined without letters or centroids."""
     docs = len(block.starts) - 1
     if not len(model.centroids):
-        return [UNDETERMINED] * docs, np.zeros(docs)
-    cosines = tfidf(letter_counts(block), model.idf) @ model.centroids.T
+        return [UNDETERMINED] * docs, np.zeros(docs), np.ones(docs, bool)
+    counts = letter_counts(block)
+    cosines = tfidf(counts, model.idf) @ model.centroids.T
     letters = np.array([bool(LETTER.search(block.raw(i).decode(errors="replace"))) for i in range(docs)])
     langs = np.where(letters, model.languages[cosines.argmax(1)], UNDETERMINED)
-    return langs.tolist(), np.where(letters, cosines.max(1).clip(0, 1), 0.0)
+    far = (1 - cosines.max(1) > model.max_distance) & (counts.sum(1) >= EVIDENCE)
+    return langs.tolist(), np.where(letters, cosines.max(1).clip(0, 1), 0.0), far | ~letters
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,8 +83,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(block: Block) -> pa.RecordBatch:
-        langs, cosines = _nearest(shared.value, block)
-        far = (1 - cosines > shared.value.max_distance) | (np.array(langs) == UNDETERMINED)
+        langs, cosines, far = _nearest(shared.value, block)
         return pa.RecordBatch.from_arrays(
             [block.rows.column("doc_id"), pa.array(langs, pa.string()), pa.array(cosines, pa.float64()),
              pa.array(far, pa.bool_())], ["doc_id", "lang_pred", "score", "rejected"])
@@ -93,11 +96,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that the model knows."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def keep(block: Block) -> np.ndarray:
-        langs, cosines = _nearest(shared.value, block)
-        return (1 - cosines <= shared.value.max_distance) & (np.array(langs) != UNDETERMINED)
-
-    return filter_blocks(docs, keep)
+    return filter_blocks(docs, lambda block: ~_nearest(shared.value, block)[2])
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm.blocks import Block, map_blocks, text_blocks
+from edupulse.llm.blocks import Block, groups_of, map_blocks, text_blocks
 from edupulse.llm.components import connected_components
 from edupulse.llm.shingles import mix, shingle_sets
 from edupulse.session import new_run_dir, reliable_checkpoint
@@ -105,22 +105,6 @@ def grow_groups(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) ->
             left = left[~hit]
 
 
-def _groups_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows sorted by ``key``, regrouped so that each table holds one key."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = batch.column(key).to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for a, b in zip(cuts, cuts[1:]):
-            if held and b > a and held[-1].column(key)[-1].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            if b > a:
-                held.append(batch.slice(a, b - a))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _links(doc_ids: np.ndarray, pairs: list[tuple[int, int]], kind: pa.DataType) -> pa.RecordBatch:
     index = np.array(pairs, np.int64).reshape(-1, 2)
     return pa.RecordBatch.from_arrays([pa.array(doc_ids[index[:, i]], kind) for i in (0, 1)], ["a", "b"])
@@ -135,7 +119,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
     doc_id = nodes.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        for node in _groups_of(batches, "node"):
+        for node in groups_of(batches, "node"):
             rows = node.column("minwise").combine_chunks().flatten().to_numpy().reshape(-1, MINWISE)
             ids = node.column("doc_id").to_numpy()
             found = list(grow_groups(len(rows), lambda i, others:
@@ -152,7 +136,7 @@ def confirmed_links(texts: DataFrame) -> DataFrame:
     doc_id = texts.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        for unit in _groups_of(batches, "unit"):
+        for unit in groups_of(batches, "unit"):
             sets = [s for block in text_blocks(unit.to_batches()) for s in shingle_sets(block)]
             sizes = np.array([len(s) for s in sets])
             distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
