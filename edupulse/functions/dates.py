@@ -25,8 +25,9 @@ def utc_timestamp(c, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 
 def day_key(ts) -> Column:
-    """A timestamp's UTC date as ``yyyyMMdd``."""
-    return F.date_format(_col(ts), "yyyyMMdd")
+    """A timestamp's UTC date as ``yyyyMMdd``, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyyMMdd")
 
 
 def audit_time(clock: _dt.datetime | None = None) -> Column:

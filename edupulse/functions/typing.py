@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional minus, 1-20 integer digits, optional point with 1-18 digits.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]{1,20}(\.[0-9]{1,18})?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]{1,20}(\.[0-9]{1,18})?\z"
 # A money amount: optional minus, at most six integer digits, optional fraction.
-MONEY_PATTERN = r"^-?[0-9]{1,6}(\.[0-9]+)?$"
+MONEY_PATTERN = r"^-?[0-9]{1,6}(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:
@@ -22,7 +22,7 @@ def _col(c) -> Column:
 def strict_signed_bigint(c) -> Column:
     """Text of an optionally signed decimal integer that fits 64 bits, else null."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def strict_bigint(c) -> Column:
@@ -42,12 +42,13 @@ def plain_decimal(c) -> Column:
 def money_amount(c) -> Column:
     """Payment text trimmed and rounded half-up to four places as ``decimal(10,4)``.
 
-    Text that is not a plain number, or has more than six integer digits, is null.
+    Text that is not a plain number, or has more than six integer digits (also once it is
+    rounded), is null.
     The amount is rounded before any sum, so two payments of 0.00005 add up to 0.0002.
     """
-    t = F.trim(_col(c))
+    t = F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
     exact = t.try_cast("decimal(38,18)")
-    return F.when(t.rlike(MONEY_PATTERN), F.round(exact, 4).cast("decimal(10,4)"))
+    return F.when(t.rlike(MONEY_PATTERN), F.round(exact, 4).try_cast("decimal(10,4)"))
 
 
 def ratio(num, den) -> Column:

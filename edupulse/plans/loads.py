@@ -187,7 +187,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             is_file = F.col("file") == spec.file
             probe = F.when(is_file, value) if probe is None else probe.when(is_file, value)
         df = lines.withColumn("_id", probe)
-        typed = F.when(F.col("_id").rlike(r"^-?[0-9]+$"), F.col("_id").try_cast("bigint"))
+        typed = F.when(F.col("_id").rlike(r"^-?[0-9]+\z"), F.col("_id").try_cast("bigint"))
         reason = F.when(F.col("_id").isNull(), F.lit("not_json")).when(typed.isNull(),
                                                                        F.lit("missing_id"))
         df = (df.select("file", "dt", "line", reason.alias("reason"))
@@ -206,11 +206,12 @@ def run_detail_load(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     parsed = parsed.persist()
     try:
         target = f"{warehouse}/{spec.table}"
-        write_partitions(_finish(spec, good_records(parsed, spec)), target, ("dt", "dn"))
+        detail = _finish(spec, good_records(parsed, spec))
+        write_partitions(detail, target, ("dt", "dn"))
         write_partitions(rejected_lines(parsed), f"{warehouse}/quarantine/{spec.table}", ("dt",))
     finally:
         parsed.unpersist()
-    return spark.read.parquet(target)
+    return spark.read.schema(detail.schema).parquet(target)
 
 
 def run_lookup_load(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,

@@ -49,7 +49,7 @@ def parse_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _page_id(c):
-    return F.when(F.col(c).rlike(r"^[0-9]+$"), F.col(c).try_cast("bigint"))
+    return F.when(F.col(c).rlike(r"^[0-9]+\z"), F.col(c).try_cast("bigint"))
 
 
 def page_events(records: DataFrame) -> DataFrame:

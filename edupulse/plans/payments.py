@@ -103,9 +103,9 @@ def advance_payment_history(spark: SparkSession, tables_dir: str,
     # The deltas are computed once and stored by day; each daily run then reads only
     # its own partition instead of re-parsing the payment log.
     staged = f"{warehouse}/daily_payment_delta"
-    (daily_payment_delta(spark, tables_dir).where(F.col("start_time").isNotNull())
-     .write.mode("overwrite").partitionBy("dt").parquet(staged))
-    deltas = spark.read.parquet(staged)
+    computed = daily_payment_delta(spark, tables_dir).where(F.col("start_time").isNotNull())
+    computed.write.mode("overwrite").partitionBy("dt").parquet(staged)
+    deltas = spark.read.schema(computed.schema).parquet(staged)
     days = sorted(r["dt"] for r in deltas.select("dt").distinct().collect())
     for day in days:
         store.apply_day(deltas.where(F.col("dt") == day), day)

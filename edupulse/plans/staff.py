@@ -31,7 +31,7 @@ def parse_json_lines(lines: DataFrame, fields: dict[str, str]) -> DataFrame:
         if kind == "bigint":
             typed.append(strict_signed_bigint(raw).alias(name))
         elif kind == "double":
-            typed.append(F.when(raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"),
+            typed.append(F.when(raw.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"),
                                 raw.try_cast("double")).alias(name))
         else:
             typed.append(raw.alias(name))
@@ -54,10 +54,9 @@ def parse_staff_inferred(spark, tables_dir):
 
 
 def staff_projection(spark, tables_dir):
-    """Select and rename (``id as eid``), and compute with SQL text and with columns."""
+    """Select and rename (``id as eid``) and compute with SQL text."""
     return staff(spark, tables_dir).selectExpr(
-        "id AS eid", "name AS ename", "sal + 200 AS sal_plus_200").withColumn(
-        "rownum", F.col("sal_plus_200") - 100)
+        "id AS eid", "name AS ename", "sal + 200 AS sal_plus_200", "sal + 100 AS rownum")
 
 
 def staff_filter_by_id(spark, tables_dir, predicate: str = ID_PREDICATE):

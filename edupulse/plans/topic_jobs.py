@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse import schemas as S
+from edupulse.functions.dates import day_key
 from edupulse.plans.answers import QUIZ_TOPIC, classify_quiz
 from edupulse.plans.pages import PAGE_TOPIC, classify_pages
 from edupulse.plans.registrations import REGISTER_TOPIC, classify_registrations
@@ -30,7 +31,7 @@ def write_topic_parse(spark: SparkSession, tables_dir: str, topic_table: str,
     malformed messages in ``<warehouse>/quarantine/<topic>``, both by broker day."""
     classify, columns = PARSERS[topic_table]
     classified = classify(read_topic(spark, tables_dir, topic_table)).withColumn(
-        "dt", F.date_format("timestamp", "yyyyMMdd")).persist()
+        "dt", day_key("timestamp")).persist()
     try:
         target = f"{warehouse}/{topic_table}_records"
         (classified.where("valid").select(*columns, "dt").write.mode("overwrite")
@@ -40,4 +41,4 @@ def write_topic_parse(spark: SparkSession, tables_dir: str, topic_table: str,
          .partitionBy("dt").parquet(f"{warehouse}/quarantine/{topic_table}"))
     finally:
         classified.unpersist()
-    return spark.read.parquet(target)
+    return spark.read.schema(classified.select(*columns, "dt").schema).parquet(target)

@@ -41,10 +41,12 @@ def build_session(app_name: str = "edupulse", master: str | None = None,
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Apply the SQL settings that a running session may lack (runtime-modifiable only)."""
+    """Apply the settings that a running session may lack; readers of tables call this, so
+    that results do not depend on how the session was built."""
     for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
                 "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled",
-                "spark.sql.sources.partitionColumnTypeInference.enabled"):
+                "spark.sql.sources.partitionColumnTypeInference.enabled",
+                "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, DEFAULT_CONF[key])
 
 

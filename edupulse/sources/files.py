@@ -14,9 +14,12 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def json_object(text, schema: str) -> Column:
     """Struct of the JSON object in ``text`` read with ``schema``, or null when the text is
-    not a JSON object (malformed, an array, a bare literal, empty or null)."""
+    not one JSON object (malformed, an array, a bare literal, empty, null or more than one).
+
+    The text is read as the only element of an array, as the parser would otherwise ignore
+    whatever follows the first object.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(text, schema + ", _corrupt string",
-                         {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    ok = parsed.isNotNull() & parsed.getField("_corrupt").isNull()
-    return F.when(ok, parsed)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))

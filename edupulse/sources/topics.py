@@ -10,50 +10,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edupulse.schemas import TOPIC_SCHEMA
+from edupulse.session import apply_job_settings
 from edupulse.sources.landing import table_path
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def messages(df: DataFrame, watermark: str | None = None) -> DataFrame:
-    """One row per message id.
+def messages(df: DataFrame) -> DataFrame:
+    """One row per message id, by a keyed de-duplication.
 
-    In batch this is a keyed de-duplication (a shuffle on the message id, with map-side
-    pre-aggregation).  On a stream, pass ``watermark``: copies are stored with the same
-    broker timestamp, so keying on it too lets the state of old ids expire.
+    A stream keeps every id it has seen in its state.  There is no watermark: captures may
+    arrive in any order, and a late message must count like any other.
     """
-    if df.isStreaming:
-        return (df.withWatermark("timestamp", watermark or "1 hour")
-                .dropDuplicates(MESSAGE_ID + ["timestamp"]))
     return df.dropDuplicates(MESSAGE_ID)
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """All captured messages of a topic table, copies removed."""
+    apply_job_settings(spark)
     raw = spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name))
     return messages(raw)
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                      watermark: str = "1 hour") -> DataFrame:
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A captured topic as a stream, with a fixed schema and copies removed.
 
     ``path`` is a folder (or glob) of Parquet files in which new captures appear.  Rate
     limiting is per trigger through ``maxFilesPerTrigger``; with a broker the same job
     reads ``format("kafka")`` with ``maxOffsetsPerTrigger``.
     """
+    apply_job_settings(spark)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return messages(reader.parquet(path), watermark)
+    return messages(reader.parquet(path))
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
                       starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None,
-                      watermark: str = "1 hour") -> DataFrame:
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A topic read from brokers, with the same columns as a captured topic.
 
+    The source delivers each offset once, so nothing has to be de-duplicated.
+
     ``starting_offsets`` takes ``earliest`` or a JSON offset map, for example the one
     built from the offset ledger by :func:`edupulse.plans.ledger.starting_offsets_json`.
     """
@@ -63,7 +62,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
               .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    raw = reader.load().selectExpr(
+    return reader.load().selectExpr(
         "topic", "partition", "offset", "timestamp",
         "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
-    return messages(raw, watermark)
