@@ -10,7 +10,9 @@ import base64
 import os
 import sys
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -58,41 +60,57 @@ def word_starts(codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+class Words(NamedTuple):
+    """Distinct words of some texts by a 64-bit mark, and which word stands where."""
+
+    marks: list[int]
+    texts: Callable[[int], str]
+    places: list[int]
+    cuts: list[int]
+
+
+def distinct_words(texts: list[str]) -> Words:
+    """``places`` numbers the distinct word at each place; ``cuts`` are the texts' bounds in it."""
+    joined = "".join(texts)
+    codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    heads = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    starts = word_starts(codes, heads[:-1][np.diff(heads) > 0])
+    if not len(starts):
+        return Words([], str, [], [0] * len(heads))
+    ends = np.append(starts[1:], len(codes))
+    place = np.arange(len(codes)) - np.repeat(starts, ends - starts)
+    marks = np.add.reduceat((codes + np.uint64(1)) * WEIGHTS[place & 4095]
+                            * ((place >> 12) * 2 + 1).astype(np.uint64), starts)
+    distinct, first, word = np.unique(marks, return_index=True, return_inverse=True)
+    return Words(distinct.tolist(), lambda i: joined[starts[first[i]]:ends[first[i]]],
+                 word.tolist(), np.searchsorted(starts, heads).tolist())
+
+
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+
+
 class WordEncoder:
     """Ids of texts by the ranks of a ``.tiktoken`` file, with a bounded cache of words."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
 
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=table,
+        self.encode = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=parse_ranks(ranks),
                                         special_tokens={}).encode_ordinary
         self.words: dict[int, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers."""
-        joined = "".join(texts)
-        codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-        heads = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-        starts = word_starts(codes, heads[:-1][np.diff(heads) > 0])
-        if not len(starts):
-            return [b""] * len(texts)
-        ends = np.append(starts[1:], len(codes))
-        place = np.arange(len(codes)) - np.repeat(starts, ends - starts)
-        marks = np.add.reduceat((codes + np.uint64(1)) * WEIGHTS[place & 4095]
-                                * ((place >> 12) * 2 + 1).astype(np.uint64), starts)
-        distinct, first, word = np.unique(marks, return_index=True, return_inverse=True)
-        known = self.words
+        words, known = distinct_words(texts), self.words
         if len(known) > CACHED_WORDS:
             known.clear()
-        found = list(map(known.get, keys := distinct.tolist()))
+        found = list(map(known.get, words.marks))
         for i, ids in enumerate(found):
             if ids is None:
-                at = first[i]
-                found[i] = known[keys[i]] = np.array(self.encode(joined[starts[at]:ends[at]]), "<u4").tobytes()
-        pieces = list(map(found.__getitem__, word.tolist()))
-        cuts = np.searchsorted(starts, heads).tolist()
-        return [b"".join(pieces[a:b]) for a, b in zip(cuts, cuts[1:])]
+                found[i] = known[words.marks[i]] = np.array(self.encode(words.texts(i)), "<u4").tobytes()
+        pieces = list(map(found.__getitem__, words.places))
+        return [b"".join(pieces[a:b]) for a, b in zip(words.cuts, words.cuts[1:])]
 
 
 @lru_cache(maxsize=2)
