@@ -1,160 +1,47 @@
-"""Byte-level BPE by column expressions.
+"""Byte-level BPE encoding and decoding of whole texts.
 
-Python splits texts and numbers the distinct words of a large block; Spark's higher-order
-functions fold the ranked merges over each distinct word; the ids then go back to where the
-words stand.  All of it runs in one stage, without a shuffle.
+Each distinct word is merged once and its ids are reused wherever the word stands; decoding
+concatenates the byte pieces of the ids.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.llm.blocks import text_blocks
-from edupulse.llm.pretokens import distinct_words, parse_ranks, read_ranks, word_encoder
+from edupulse.llm.blocks import Block, map_blocks
+from edupulse.llm.pretokens import parse_ranks, read_ranks, word_encoder
 
-# Texts whose distinct words are encoded together, and the longest word to fold over: the
-# fold takes quadratic time, so the few longer words are left to the tokenizer library.
-SHARED_BYTES = 16 << 20
-FOLDED_BYTES = 48
-OWNER_SHIFT = 20
 
+@lru_cache(maxsize=2)
+def token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in parse_ranks(ranks).items()}
 
-def merge_table(ranks: dict[bytes, int], bits: int = 20) -> tuple[list[int], list[int]]:
-    """All mergeable pairs (a, b) as two arrays: ``merged[shift[a] + b]`` holds a and the id.
 
-    The rows of the sparse table of pairs are shifted until their entries do not collide.
-    """
-    rows: dict[int, list[tuple[int, int]]] = {}
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None:
-                rows.setdefault(a, []).append((b, rank))
-    merged, shift = np.zeros((1 << bits) + len(ranks) + 1, np.int64), np.zeros(len(ranks), np.int64)
-    random = np.random.default_rng(41)
-    for a, pairs in sorted(rows.items(), key=lambda x: (-len(x[1]), x[0])):
-        b, rank = np.array(pairs).T
-        while merged[(at := int(random.integers(1 << bits))) + b].any():
-            pass
-        shift[a], merged[at + b] = at, (a + 1 << OWNER_SHIFT) + rank
-    return shift.tolist(), merged.tolist()
-
-
-def _constant(values: list[int], kind: str) -> Column:
-    """An array literal; Spark folds the split and the cast before it runs."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def fold_merges(word: Column, shift: Column, merged: Column) -> Column:
-    """Merge the neighbours with the lowest rank until none can merge; ``word`` holds byte ids."""
-    def pair_rank(state: Column, b: Column, i: Column) -> Column:
-        return _let(F.get(state, i), lambda a: _let(
-            F.get(merged, F.get(shift, a) + b),
-            lambda entry: F.when(F.shiftright(entry, OWNER_SHIFT) == a + 1,
-                                 entry.bitwiseAND((1 << OWNER_SHIFT) - 1).cast("int"))))
-
-    def merge(state: Column, ranks: Column) -> Column:
-        return _let(F.array_min(ranks), lambda best: F.when(best.isNull(), F.array(state)).otherwise(_let(
-            F.array_position(ranks, best).cast("int"),
-            lambda at: F.array(F.concat(F.slice(state, F.lit(1), at - 1), F.array(best),
-                                        F.slice(state, at + 2, F.size(state))), F.array().cast("array<int>")))))
-
-    def step(acc: Column, _: Column) -> Column:
-        # One element in the accumulator says that nothing more can merge.
-        state = F.get(acc, 0)
-        ranks = F.transform(F.slice(state, F.lit(2), F.size(state)), lambda b, i: pair_rank(state, b, i))
-        return F.when(F.size(acc) == 1, acc).otherwise(_let(ranks, lambda found: merge(state, found)))
-
-    start = F.array(word, F.array().cast("array<int>"))
-    return F.get(F.aggregate(word, start, step), 0)
-
-
-def _split(batches: Iterator[pa.RecordBatch], ranks: bytes, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """Rows of many documents: their ids, word numbers and the distinct words as byte ids."""
-    table, encoder = parse_ranks(ranks), word_encoder(ranks)
-    single = np.array([table[bytes([b])] for b in range(256)], np.int32)
-
-    def row():
-        raw = [w.encode() for w in words]
-        # A word that is a token itself needs no merge, as in the tokenizer library.
-        done = [table.get(w) for w in raw]
-        known = [[t] if t is not None else encoder.encode(w.decode()) if len(w) > FOLDED_BYTES else None
-                 for w, t in zip(raw, done)]
-        open_words = [None if k is not None else single[np.frombuffer(w, np.uint8)] for w, k in zip(raw, known)]
-        return pa.RecordBatch.from_arrays([
-            pa.array([ids], pa.list_(kind)), pa.array([np.concatenate(places).astype("<i4").tobytes()], pa.binary()),
-            pa.array([np.array(counts, "<i4").tobytes()], pa.binary()),
-            pa.array([known], pa.list_(pa.list_(pa.int32()))), pa.array([open_words], pa.list_(pa.list_(pa.int32())))],
-            ["doc_ids", "places", "counts", "known", "open"])
-
-    numbers, words, ids, places, counts, size = {}, [], [], [], [], 0
-    for block in text_blocks(batches):
-        found = distinct_words([block.raw(i).decode(errors="replace") for i in range(len(block.starts) - 1)])
-        for i, mark in enumerate(found.marks):
-            if mark not in numbers:
-                numbers[mark] = len(words)
-                words.append(found.texts(i))
-        own = np.array([numbers[m] for m in found.marks] or [0], np.int32)
-        places.append(own[np.array(found.places, np.int64)])
-        counts += np.diff(found.cuts).tolist()
-        ids += block.rows.column("doc_id").to_pylist()
-        size += len(block.data)
-        if size >= SHARED_BYTES:
-            yield row()
-            numbers, words, ids, places, counts, size = {}, [], [], [], [], 0
-    if ids:
-        yield row()
+def decode_ids(ids: bytes, pieces: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Per row of ``docs``: doc_id, ids (little-endian 32-bit integers) and the decoded bytes.
+    """Per row of ``docs``: doc_id, ids (little-endian unsigned 32-bit) and the bytes they decode to.
 
     Null and empty texts have no ids; repeated rows are encoded each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    doc_type = docs.schema["doc_id"].dataType
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    kind = to_arrow_type(doc_type)
-    shift, merged = merge_table(parse_ranks(ranks))
-    shift, merged = _constant(shift, "int"), _constant(merged, "bigint")
-
-    def assemble(batches):
-        pieces = {rank: token for token, rank in parse_ranks(shared.value).items()}
-        for batch in batches:
-            for i in range(batch.num_rows):
-                words = batch.column("words")[i].values
-                tokens, offsets = words.flatten().to_numpy(), np.cumsum([0, *words.value_lengths().to_pylist()])
-                ids = [tokens[a:b].astype("<u4").tobytes() for a, b in zip(offsets, offsets[1:])]
-                back = [b"".join(map(pieces.__getitem__, tokens[a:b].tolist())) for a, b in zip(offsets, offsets[1:])]
-                places = np.frombuffer(batch.column("places")[i].as_py(), "<i4").tolist()
-                cuts = np.cumsum([0, *np.frombuffer(batch.column("counts")[i].as_py(), "<i4")]).tolist()
-                doc_ids = batch.column("doc_ids")[i].values
-                for first in range(0, len(doc_ids), 256):
-                    part = list(zip(cuts, cuts[1:]))[first:first + 256]
-                    yield pa.RecordBatch.from_arrays(
-                        [doc_ids[first:first + 256],
-                         pa.array([b"".join(map(ids.__getitem__, places[a:b])) for a, b in part], pa.binary()),
-                         pa.array([b"".join(map(back.__getitem__, places[a:b])) for a, b in part], pa.binary())],
-                        ["doc_id", "ids", "decoded"])
-
-    name = doc_type.simpleString()
-    blocks = docs.select("doc_id", "text").mapInArrow(
-        lambda batches: _split(batches, shared.value, kind),
-        f"doc_ids array<{name}>, places binary, counts binary, known array<array<int>>, open array<array<int>>")
-    words = F.zip_with("known", "open", lambda done, word: F.coalesce(done, fold_merges(word, shift, merged)))
-    return blocks.select("doc_ids", "places", "counts", words.alias("words")) \
-        .mapInArrow(assemble, f"doc_id {name}, ids binary, decoded binary")
+
+    def work(block: Block) -> pa.RecordBatch:
+        texts = [block.raw(i).decode(errors="replace") for i in range(len(block.starts) - 1)]
+        ids, pieces = word_encoder(shared.value).ids(texts), token_bytes(shared.value)
+        return pa.RecordBatch.from_arrays(
+            [block.rows.column("doc_id"), pa.array(ids, pa.binary()),
+             pa.array([decode_ids(x, pieces) for x in ids], pa.binary())], ["doc_id", "ids", "decoded"])
+
+    return map_blocks(docs, work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary, decoded binary")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
