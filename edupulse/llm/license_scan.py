@@ -58,7 +58,7 @@ def pieces(phrase: str, edits: int) -> list[tuple[int, bytes]]:
     return [(a, raw[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def _single_spaced(block: Block) -> tuple[bytes, np.ndarray, np.ndarray]:
+def single_spaced(block: Block) -> tuple[bytes, np.ndarray, np.ndarray]:
     """The words of all documents split by single spaces, the new offsets and word counts."""
     words = WORD_BYTES[block.data]
     is_word = words != SPACE
@@ -120,7 +120,7 @@ def scan_licenses(docs: DataFrame, notices: Iterable[Notice] = NOTICES) -> DataF
     notices = tuple(notices)
 
     def work(block: Block) -> pa.RecordBatch:
-        text, starts, n_words = _single_spaced(block)
+        text, starts, n_words = single_spaced(block)
         spans: list[list[dict]] = [[] for _ in n_words]
         for notice in notices:
             pattern = regex.compile(rb"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])"

@@ -20,25 +20,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def shingle_sets(block: Block) -> list[np.ndarray]:
-    """Per text the sorted hashes of its distinct runs of five words.
-
-    Words are split by white space and compared without the case of A-Z.  Fewer than five
-    words make one shingle; no words, an empty set.
-    """
-    data, docs = block.data, len(block.starts) - 1
+def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, split by white space and without the case of A-Z, and n + 1
+    offsets of the texts' words among them."""
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
-    heads = block.starts[:-1]
+    heads = starts[:-1]
     before[heads[heads < len(data)]] = False
     begins = np.flatnonzero(inside & ~before)
     if not len(begins):
-        return [np.zeros(0, np.uint64)] * docs
+        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
     place = np.arange(begins[0], len(data)) - np.repeat(begins, np.diff([*begins, len(data)]))
     letters = np.where(inside, LOWER[data] + np.uint64(1), np.uint64(0))[begins[0]:]
     words = mix(np.add.reduceat(letters * PLACES[place & 4095] * ((place >> 12) * 2 + 1).astype(np.uint64),
                                 begins - begins[0]))
-    firsts = np.searchsorted(begins, block.starts)
+    return words, np.searchsorted(begins, starts)
+
+
+def shingle_sets(block: Block) -> list[np.ndarray]:
+    """Per text the sorted hashes of its distinct runs of five words.
+
+    Fewer than five words make one shingle; no words, an empty set.
+    """
+    words, firsts = hashed_words(block.data, block.starts)
     padded = np.concatenate([words, np.zeros(WORDS, np.uint64)])
     runs = mix(sum(padded[i:len(words) + i] * ORDER[i] for i in range(WORDS)))
     sets = []
