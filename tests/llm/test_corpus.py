@@ -204,3 +204,27 @@ def test_every_operator_takes_an_empty_table(spark, docs, tmp_path):
                fingerprints.compare_with_edits(none, 3), text_search.search(none, queries, "q")):
         assert df.count() == 0
     assert language_id.identify_languages(docs, languages).where("lang_pred = 'und'").count() == docs.count()
+
+
+def test_search_in_blocks_and_shards_gives_the_same(docs):
+    queries = docs.where("doc_id % 4 = 0").selectExpr("doc_id as q", "text")
+    queries = queries.union(queries)
+    whole = sorted(text_search.search(docs, queries, "q", k=4).collect())
+    assert {r.q for r in whole if r.rank == 1} == {r.q for r in queries.collect() if re.search(r"\w", r.text or "")}
+    parts = sorted(text_search.search(docs, queries, "q", k=4, query_bytes=4000, shard_postings=500).collect())
+    assert [(r.q, r.rank, r.doc_id, round(r.score, 9)) for r in parts] == \
+        [(r.q, r.rank, r.doc_id, round(r.score, 9)) for r in whole]
+
+
+def test_pruned_search_of_a_shard_finds_the_best():
+    rng = np.random.default_rng(3)
+    impacts = rng.random((1000, 50)) * (rng.random((1000, 50)) < 0.1)
+    impacts[rng.integers(0, 1000, 40)] *= 9
+    doc, term = np.nonzero(impacts)
+    shard = text_search.Shard(doc, term, impacts[doc, term], 1000, 50)
+    for terms in (np.array([3]), np.arange(0, 50, 7), np.arange(50)):
+        weights = rng.random(len(terms))
+        scores = impacts[:, terms] @ weights
+        found, got = shard.best(terms, weights, 0.0, 5)
+        best = np.argsort(-scores)[:5]
+        assert set(best) <= set(found.tolist()) and np.allclose(np.sort(got)[-5:], np.sort(scores)[-5:])
