@@ -33,8 +33,14 @@ def parsed_lines(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     return parse_records(lines, spec, keep_landed=keep_landed)
 
 
-def records(spark: SparkSession, tables_dir: str, spec: S.RecordSpec) -> DataFrame:
-    """Accepted records of a file, repeats kept, in the detail table's columns."""
+def records(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
+            detail_dir: str | None = None) -> DataFrame:
+    """Accepted records of a file, repeats kept, in the detail table's columns.
+
+    They come from the detail table under ``detail_dir`` if given, else from the landed lines.
+    """
+    if detail_dir:
+        return read_detail(spark, detail_dir, spec)
     return _finish(spec, good_records(parsed_lines(spark, tables_dir, spec), spec))
 
 

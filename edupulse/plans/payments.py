@@ -29,14 +29,14 @@ PREVIEW_DAY = "20240308"
 REPORT_DAY = "20240307"
 
 
-def payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payments(spark: SparkSession, tables_dir: str, detail_dir: str | None = None) -> DataFrame:
     """Accepted payment rows with the typed amount as ``amount`` (null when invalid)."""
-    return records(spark, tables_dir, S.PAYMENT).withColumn("amount", money_amount("paymoney"))
+    return records(spark, tables_dir, S.PAYMENT, detail_dir).withColumn("amount", money_amount("paymoney"))
 
 
-def payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_totals(spark: SparkSession, tables_dir: str, detail_dir: str | None = None) -> DataFrame:
     """Sum of typed amounts per member, paying site, VIP id, day and dn."""
-    return (payments(spark, tables_dir)
+    return (payments(spark, tables_dir, detail_dir)
             .groupBy("uid", "siteid", "vip_id", "dt", "dn")
             .agg(F.sum("amount").cast("decimal(20,4)").alias("paymoney")))
 
@@ -45,7 +45,7 @@ def vip_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup(spark, tables_dir, S.VIP_LEVEL)
 
 
-def payments_with_vip_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payments_with_vip_level(spark: SparkSession, tables_dir: str, detail_dir: str | None = None) -> DataFrame:
     """Payments whose ``(vip_id, dn)`` names a known VIP level, with that level's name.
 
     The VIP lookup has one row per level and site and does not grow with traffic, while
@@ -54,14 +54,14 @@ def payments_with_vip_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     levels = size_checked_broadcast(
         vip_levels(spark, tables_dir).select("vip_id", "dn", "vip_level"), MAX_LOOKUP_ROWS)
-    return (payments(spark, tables_dir).join(levels, ["vip_id", "dn"], "inner")
+    return (payments(spark, tables_dir, detail_dir).join(levels, ["vip_id", "dn"], "inner")
             .select("uid", F.col("amount").alias("paymoney"), "siteid", "vip_id", "vip_level",
                     "dt", "dn"))
 
 
-def daily_payment_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_payment_delta(spark: SparkSession, tables_dir: str, detail_dir: str | None = None) -> DataFrame:
     """One history delta per member, site and day: amount paid and highest level name."""
-    return (payments_with_vip_level(spark, tables_dir)
+    return (payments_with_vip_level(spark, tables_dir, detail_dir)
             .groupBy("uid", "dn", "dt")
             .agg(F.coalesce(F.sum("paymoney"), _zero()).cast("decimal(20,4)").alias("paymoney"),
                  F.max("vip_level").alias("vip_level"))
@@ -76,15 +76,16 @@ def daily_payment_delta_by_level(spark: SparkSession, tables_dir: str) -> DataFr
             .agg(F.coalesce(F.sum("paymoney"), _zero()).cast("decimal(20,4)").alias("paymoney")))
 
 
-def rebuild_payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebuild_payment_history(spark: SparkSession, tables_dir: str, detail_dir: str | None = None) -> DataFrame:
     """The whole cumulative history from all payment days at once."""
-    return rebuild_history(daily_payment_delta(spark, tables_dir))
+    return rebuild_history(daily_payment_delta(spark, tables_dir, detail_dir))
 
 
-def replace_payment_history(spark: SparkSession, tables_dir: str, warehouse: str) -> DataFrame:
+def replace_payment_history(spark: SparkSession, tables_dir: str, warehouse: str,
+                            detail_dir: str | None = None) -> DataFrame:
     """Rebuild the history and make it the current version of ``dws_member_zipper``."""
     table = VersionedTable(spark, f"{warehouse}/dws_member_zipper")
-    table.replace(rebuild_payment_history(spark, tables_dir))
+    table.replace(rebuild_payment_history(spark, tables_dir, detail_dir))
     return table.read()
 
 

@@ -18,12 +18,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edupulse.functions.dates import day_key
 from edupulse.functions.ip import ip_to_number
 from edupulse.functions.text import field_at
 from edupulse.operators.ranges import MAX_BROADCAST_RANGES, bucketed_ranges, size_checked_broadcast
 from edupulse.plans.ledger import GROUPS
 from edupulse.plans.pages import (_page_id, classify_pages, conversion, ip_ranges,
-                                  top_provinces_of)
+                                  page_rejects, top_provinces_of)
 from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable, VersionedTable
 from edupulse.sources.topics import read_topic_stream
 from edupulse.streaming.runner import run_to_end, start, topic_glob
@@ -119,6 +120,19 @@ def start_page_app(spark: SparkSession, source: str, ranges: DataFrame, base: st
                  every=every, available_now=available_now)
 
 
+def start_page_rejects(spark: SparkSession, source: str, base: str, checkpoint: str,
+                       max_files_per_trigger: int | None = None, available_now: bool = False,
+                       every: str = "3 seconds"):
+    """Quarantine page messages that are no JSON object, by broker day.
+
+    It reads the same source as :func:`start_page_app` with a checkpoint of its own.
+    """
+    rejects = page_rejects(read_topic_stream(spark, source, max_files_per_trigger))
+    return start(rejects.withColumn("dt", day_key("timestamp")), checkpoint, output_mode="append",
+                 sink_format="parquet", path=f"{base}/quarantine/page_topic", partition_by=("dt",),
+                 every=every, available_now=available_now)
+
+
 def page_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the page stream over the whole captured topic, then report each serving
     table's row count."""
@@ -127,7 +141,10 @@ def page_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = start_page_app(spark, topic_glob(tables_dir, "page_topic"),
                            ip_ranges(spark, tables_dir), base, f"{base}/_checkpoint",
                            available_now=True)
+    rejects = start_page_rejects(spark, topic_glob(tables_dir, "page_topic"), base,
+                                 f"{base}/_checkpoint_rejects", available_now=True)
     run_to_end(query)
+    run_to_end(rejects)
     tables = PageServingTables(spark, base)
     out = None
     for name, df in (("page_jump_rate", tables.pages.read()),

@@ -67,6 +67,11 @@ def test_page_stream_equals_batch(spark, sf001, tmp_path):
                                 pages.ip_ranges(spark, sf001), base, str(tmp_path / "ckpt"),
                                 max_files_per_trigger=1, available_now=True)
     run_to_end(q)
+    run_to_end(page_app.start_page_rejects(spark, str(tmp_path / "src" / "*" / "*.parquet"), base,
+                                           str(tmp_path / "ckpt_rejects"), available_now=True))
+    rejects = spark.read.parquet(os.path.join(base, "quarantine", "page_topic"))
+    want = pages.page_rejects(pages.read_topic(spark, sf001, "page_topic"))
+    assert rows_of_spark(rejects.select(*want.columns)) == rows_of_spark(want) != []
     t = page_app.PageServingTables(spark, base)
     assert rows_of_spark(t.pages.read().select("page_id", "last_page_id", "next_page_id", "num")) == \
         rows_of_spark(pages.page_totals(spark, sf001))

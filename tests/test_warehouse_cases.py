@@ -3,6 +3,7 @@ joins, the answer fact's fan-out, the member wide table and the raw archive."""
 
 import datetime as dt
 import json
+import collections
 import os
 
 from pyspark.sql import functions as F
@@ -162,7 +163,15 @@ def test_archive_splits_days_at_midnight(spark, tables, tmp_path):
 
 
 def test_member_warehouse_job_writes_every_table(spark, sf001, tmp_path):
-    got = {r.target: r.rows for r in members.write_member_warehouse(spark, sf001, str(tmp_path)).collect()}
+    from edupulse.plans.payments import rebuild_payment_history
+    first = members.write_member_warehouse(spark, sf001, str(tmp_path)).collect()
+    assert sorted(first, key=str) == sorted(members.write_member_warehouse(spark, sf001, str(tmp_path)).collect(), key=str)
+    got = collections.Counter()
+    for r in first:
+        got[r.target] += r.rows
+    assert got["dws_member_zipper"] == rebuild_payment_history(spark, sf001).count()
+    days = {(r.dt, r.dn): r["count"] for r in members.build_member_wide(spark, sf001).groupBy("dt", "dn").count().collect()}
+    assert {(r.dt, r.dn): r.rows for r in first if r.target == "dws_member"} == days
     assert got["dwd_member"] == loads.load_member_detail(spark, sf001).count()
     assert got["dwd_base_ad"] == loads.load_ad_lookup(spark, sf001).count()
     assert got["dws_member"] == members.build_member_wide(spark, sf001).count()
