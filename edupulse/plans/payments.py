@@ -132,22 +132,26 @@ def members_without_payment(spark: SparkSession, tables_dir: str,
     return join_null_safe(members, payers, ["uid", "dn"], "left_anti")
 
 
+def paid_before_and_on(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
+    """Per member and site paying on ``day``: that day's total, and the total of earlier days
+    (null for a first payment)."""
+    def total(when):
+        return F.sum(F.when(when, F.col("paymoney"))).cast("decimal(20,4)")
+
+    return (daily_payment_delta(spark, tables_dir).where(F.col("dt") <= day).groupBy("uid", "dn")
+            .agg(total(F.col("dt") < day).alias("paid_before"), total(F.col("dt") == day).alias("paid_today"))
+            .where("paid_today is not null"))
+
+
 def first_time_payers(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """Members whose first known-level payment on a site falls on ``day``."""
-    deltas = daily_payment_delta(spark, tables_dir)
-    earlier = deltas.where(F.col("dt") < day).select("uid", "dn")
-    return join_null_safe(deltas.where(F.col("dt") == day), earlier, ["uid", "dn"],
-                          "left_anti").select("uid", "dn", "paymoney")
+    return (paid_before_and_on(spark, tables_dir, day).where("paid_before is null")
+            .select("uid", "dn", F.col("paid_today").alias("paymoney")))
 
 
 def returning_payers(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
     """Members paying on ``day`` who paid before on the same site, with both totals."""
-    deltas = daily_payment_delta(spark, tables_dir)
-    earlier = (deltas.where(F.col("dt") < day).groupBy("uid", "dn")
-               .agg(F.sum("paymoney").cast("decimal(20,4)").alias("paid_before")))
-    today = deltas.where(F.col("dt") == day).select(
-        "uid", "dn", F.col("paymoney").alias("paid_today"))
-    return join_null_safe(today, earlier, ["uid", "dn"], "inner").select(
+    return paid_before_and_on(spark, tables_dir, day).where("paid_before is not null").select(
         "uid", "dn", "paid_before", "paid_today",
         (F.col("paid_before") + F.col("paid_today")).cast("decimal(20,4)").alias("total"))
 

@@ -187,3 +187,23 @@ def test_warehouse_from_detail_tables_equals_warehouse_from_lines(spark, tmp_pat
     from_details = quiz_dims.write_quiz_warehouse(spark, small, str(tmp_path / "a"), details)
     from_lines = quiz_dims.write_quiz_warehouse(spark, small, str(tmp_path / "b"))
     assert rows_of_spark(from_details) == rows_of_spark(from_lines)
+
+
+def test_first_and_returning_payers_of_a_day(spark, tables):
+    from edupulse.plans import payments
+
+    def line(name, **fields):
+        return name, fields["dt"], json.dumps(fields)
+
+    paid = [(1, "20240305", "5"), (1, "20240307", "2"), (1, "20240307", "1"), (2, "20240307", "4"), (2, "20240308", "9"),
+            (3, "20240305", "7"), (4, "20240301", "bad"), (4, "20240307", "bad")]
+    d = tables(
+        ods_log_lines=([line("pcentermempaymoney.log", uid=u, paymoney=m, siteid=1, vip_id=1, dt=day, dn="a")
+                        for u, day, m in paid], "file string, dt string, line string"),
+        ods_catalog_lines=([line("pcenterMemViplevel.log", vip_id=1, vip_level="gold", dt="20240301", dn="a")],
+                           "file string, dt string, line string"))
+    first = payments.first_time_payers(spark, d, "20240307").collect()
+    assert [(r.uid, float(r.paymoney)) for r in first] == [(2, 4.0)]
+    again = sorted((r.uid, float(r.paid_before), float(r.paid_today), float(r.total))
+                   for r in payments.returning_payers(spark, d, "20240307").collect())
+    assert again == [(1, 5.0, 3.0, 8.0), (4, 0.0, 0.0, 0.0)]
