@@ -8,13 +8,11 @@ length, and two fingerprints share as much as the lengths of their common chunks
 
 from __future__ import annotations
 
-import hashlib
 from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from edupulse.llm.blocks import text_blocks
 
@@ -102,69 +100,29 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     return float(a["length"][both].sum(dtype=np.int64) / a["length"].sum(dtype=np.int64))
 
 
-def with_successors(docs: DataFrame, parts: int) -> DataFrame:
-    """Rows in order of doc_id within partitions, each followed by its successor.
+def compare_texts(rows: DataFrame, others: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the texts of every row by fingerprints and compare them.
 
-    The successor of a partition's last row is added there with ``guest`` set; that of the
-    very last row is the first.  Only the border ids, one per partition, reach the driver,
-    and texts are shuffled once.
-    """
-    docs = docs.select("doc_id", "text")
-    cuts = sorted(set(docs.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.002))) if parts > 1 else []
-    slot = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("doc_id"))) if cuts else F.lit(0)
-    placed = docs.withColumn("slot", slot)
-    heads = sorted((r[1], r[0]) for r in placed.groupBy("slot").agg(F.min("doc_id")).collect())
-    own = F.struct(F.col("slot"), F.lit(False).alias("guest"))
-    # The first row of each slot also visits the slot before it, the very first the last.
-    visits = F.array(own)
-    for (first, _), (_, before) in zip(heads, heads[-1:] + heads[:-1]):
-        visits = F.when(F.col("doc_id") == first,
-                        F.array(own, F.struct(F.lit(before).alias("slot"), F.lit(True).alias("guest")))).otherwise(visits)
-    return placed.select("doc_id", "text", F.explode(visits).alias("place")) \
-        .select("doc_id", "text", "place.slot", "place.guest") \
-        .repartition(parts, "slot").sortWithinPartitions("slot", "guest", "doc_id", F.xxhash64("text"))
-
-
-def compare_with_edits(docs: DataFrame, parts: int) -> DataFrame:
-    """Fingerprint every text, a half-replaced copy of it, and compare both and the next text.
-
-    The copy's last floor(n_chars / 2) characters give way to as many from the start of the
-    next document by ascending doc_id (after the last comes the first).  Null texts count
-    as empty; rows that repeat a doc_id follow each other.
+    ``text`` gives ``fingerprint``; each further text column ``c`` in ``others`` gives
+    ``c_fingerprint`` and ``near_c``, the share of ``text`` that c holds too.  All other
+    columns stay and must not have these names.  Null texts count as empty: their
+    fingerprint is the empty string, and two empty texts are alike.  Equal texts have equal
+    fingerprints, repeated rows each keep their own, and an empty table stays empty.
     """
+    kept = [c for c in rows.columns if c not in ("text", *others)]
+    fields = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept] + ["fingerprint string"]
+    for c in others:
+        fields += [f"`{c}_fingerprint` string", f"`near_{c}` double"]
+    names = kept + ["fingerprint", *(n for c in others for n in (f"{c}_fingerprint", f"near_{c}"))]
+
     def run(batches):
-        held = None
         for block in text_blocks(batches):
-            texts = [block.raw(i) for i in range(len(block.starts) - 1)]
-            prints = fingerprints(texts)
-            rows = list(zip(block.rows.column("doc_id").to_pylist(), block.rows.column("guest").to_pylist(), texts, prints))
-            rows = ([held] if held else []) + rows
-            held = rows[-1]
-            out = []
-            for (doc_id, guest, raw, own), (_, _, after, next_print) in zip(rows, rows[1:]):
-                if not guest:
-                    text = raw.decode(errors="replace")
-                    half = len(text) // 2
-                    edited = text[:len(text) - half] + after[:4 * half].decode(errors="ignore")[:half]
-                    out.append((doc_id, len(text), edited.encode(), own, containment(own, next_print)))
-            edits = fingerprints([x[2] for x in out])
-            if out:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([x[0] for x in out], block.rows.schema.field("doc_id").type),
-                    pa.array([x[1] for x in out], pa.int64()),
-                    pa.array([hashlib.sha256(x[2]).hexdigest() for x in out]),
-                    pa.array([x[3].tobytes().hex() for x in out]), pa.array([e.tobytes().hex() for e in edits]),
-                    pa.array([containment(x[3], e) for x, e in zip(out, edits)], pa.float64()),
-                    pa.array([x[4] for x in out], pa.float64())], names)
-
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    return with_successors(docs, parts).mapInArrow(
-        run, f"doc_id {doc_id}, n_chars bigint, edited_sha256 string, fingerprint string, "
-             "edited_fingerprint string, near_edited double, near_next double")
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of all documents and how they hold up when half of a text changes."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return compare_with_edits(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            own = fingerprints([block.raw(i) for i in range(len(block.starts) - 1)])
+            columns = [block.rows.column(c) for c in kept] + [pa.array([x.tobytes().hex() for x in own])]
+            for c in others:
+                theirs = fingerprints([(t or "").encode() for t in block.rows.column(c).to_pylist()])
+                columns += [pa.array([x.tobytes().hex() for x in theirs]),
+                            pa.array([containment(a, b) for a, b in zip(own, theirs)], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.select(*kept, "text", *others).mapInArrow(run, ", ".join(fields))

@@ -1,7 +1,6 @@
 """Corpus operators against plain versions on small made-up texts, with odd rows among them."""
 
 import collections
-import hashlib
 import math
 import os
 import random
@@ -130,17 +129,17 @@ def test_licence_phrases_are_found_with_and_without_errors(spark):
     assert [got[i].n_words for i in (1, 5, 6, 7)] == [5, 0, 0, 4] and not got[8].spans
 
 
-def test_fingerprints_of_edited_texts(docs, texts):
-    rows = {r.doc_id: r for r in fingerprints.compare_with_edits(docs, 3).collect()}
-    assert len(rows) == len(texts)
+def test_fingerprints_follow_what_texts_share(spark, docs, texts):
+    moved = "".join(random.Random(2).choices("abcdefgh ", k=5000))
+    pairs = [(t, t) for t in texts] + [(moved, "a few words before " + moved), (moved, moved[::-1]), ("", None), ("", "some"), ("some", "")]
+    rows = [(i, "kept", a, b) for i, (a, b) in enumerate(pairs)]
+    frame = spark.createDataFrame(rows, "doc_id int, count string, text string, copy string")
+    got = {r.doc_id: r for r in fingerprints.compare_texts(frame, ("copy",)).collect()}
     for i, text in enumerate(texts):
-        text, after = text or "", texts[(i + 1) % len(texts)] or ""
-        edited = text[:len(text) - len(text) // 2] + after[:len(text) // 2]
-        assert rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and rows[i].n_chars == len(text)
-        assert rows[i].fingerprint == fingerprints.fingerprints([text.encode()])[0].tobytes().hex()
-    moved = "".join(random.Random(2).choices("abcdefgh ", k=5000)).encode()
-    a, b = fingerprints.fingerprints([moved, b"a few words before " + moved])
-    assert fingerprints.containment(a, b) > 0.9
+        assert got[i].fingerprint == got[i].copy_fingerprint and got[i].near_copy == 1 and got[i]["count"] == "kept"
+        assert got[i].fingerprint == fingerprints.fingerprints([(text or "").encode()])[0].tobytes().hex()
+    moved_row, reverse, both_empty, first_empty, second_empty = (got[len(texts) + i].near_copy for i in range(5))
+    assert moved_row > 0.9 and reverse < 0.1 and (both_empty, first_empty, second_empty) == (1, 0, 0)
 
 
 def test_search_equals_plain_bm25(spark, docs, texts):
@@ -201,7 +200,7 @@ def test_every_operator_takes_an_empty_table(spark, docs, tmp_path):
     for df in (near_duplicates.near_duplicate_groups(none), repeated_spans.repeated_spans(none),
                language_id.identify_languages(none, languages), quality.score_quality(none, grades),
                bpe.encode_documents(none, ranks), packing.pack_documents(none, ranks), license_scan.scan_licenses(none),
-               fingerprints.compare_with_edits(none, 3), text_search.search(none, queries, "q")):
+               fingerprints.compare_texts(none), text_search.search(none, queries, "q")):
         assert df.count() == 0
     assert language_id.identify_languages(docs, languages).where("lang_pred = 'und'").count() == docs.count()
 
