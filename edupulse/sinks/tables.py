@@ -9,7 +9,9 @@
 * ``ChangeLogTable`` is a keyed serving table kept merge-on-read: each micro-batch
   writes the absolute values of the keys it changed into its own ``_batch`` partition,
   and readers take the newest row per key.  Rewriting a batch's partition makes a
-  replayed batch harmless; no batch rewrites rows it did not touch.
+  replayed batch harmless; no batch rewrites rows it did not touch.  Compaction folds
+  everything into a new base and later batches go to that base's own folder, so readers
+  list one base and the batches after it, however long the stream has run.
 """
 
 from __future__ import annotations
@@ -140,16 +142,27 @@ class ChangeLogTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self._writing_after: int | None = None
+
+    def _changes_after(self, version: int | None) -> str:
+        """Folder of the batches written since base ``version`` (None: no base yet)."""
+        return f"{self.path}/after_{version or 0:08d}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Store the absolute values of the keys changed in one batch (idempotent per id)."""
+        """Store the absolute values of the keys changed in one batch (idempotent per id).
+
+        A table has one writer, so the base version is looked up once.
+        """
+        if self._writing_after is None:
+            self._writing_after = self._base.current_version() or 0
         (compact(df.withColumn(self.BATCH, F.lit(int(batch_id)).cast("bigint")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.BATCH).parquet(self.path))
+         .partitionBy(self.BATCH).parquet(self._changes_after(self._writing_after)))
 
-    def changes(self) -> DataFrame | None:
+    def changes(self, version: int | None) -> DataFrame | None:
+        """Change sets written since base ``version``."""
         try:
-            df = self.spark.read.parquet(self.path)
+            df = self.spark.read.parquet(self._changes_after(version))
         except AnalysisException:
             return None
         return df.withColumn(self.BATCH, F.col(self.BATCH).cast("bigint"))
@@ -170,15 +183,13 @@ class ChangeLogTable:
 
     def _all_rows(self) -> DataFrame | None:
         """Compacted base plus the change sets written after it, with their batch ids."""
-        changes = self.changes()
-        base = self._base.read()
-        if base is None:
+        table = self._base
+        version = table.current_version()
+        changes = self.changes(version)
+        if version is None:
             return changes
-        upto = base.agg(F.max(self.BATCH)).first()[0]
-        if changes is None:
-            return base
-        newer = changes.where(F.col(self.BATCH) > F.lit(upto))
-        return base.unionByName(newer.select(*base.columns))
+        base = self.spark.read.parquet(table.version_path(version))
+        return base if changes is None else base.unionByName(changes.select(*base.columns))
 
     def read(self) -> DataFrame | None:
         """Current rows: for each key the row of its newest batch."""
@@ -189,8 +200,9 @@ class ChangeLogTable:
 
     def compact(self) -> int | None:
         """Fold all change sets into a new base version, so reads stop growing with the
-        number of batches.  Change sets stay in place; readers skip those the base holds."""
+        number of batches.  Older change sets stay in place, where no reader looks."""
         df = self._all_rows()
         if df is None:
             return None
-        return self._base.replace(self.latest(df, self.keys, self.BATCH, keep_batch=True))
+        self._writing_after = self._base.replace(self.latest(df, self.keys, self.BATCH, keep_batch=True))
+        return self._writing_after

@@ -25,7 +25,8 @@ from edupulse.operators.ranges import MAX_BROADCAST_RANGES, bucketed_ranges, siz
 from edupulse.plans.ledger import GROUPS
 from edupulse.plans.pages import (_page_id, classify_pages, conversion, ip_ranges,
                                   page_rejects, top_provinces_of)
-from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable, VersionedTable
+from edupulse.session import new_run_dir
+from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable
 from edupulse.sources.topics import read_topic_stream
 from edupulse.streaming.runner import run_to_end, start, topic_glob
 
@@ -73,9 +74,11 @@ def running_state(records: DataFrame) -> DataFrame:
 
 class PageServingTables:
     def __init__(self, spark: SparkSession, base: str):
+        self.base = base
         self.pages = ChangeLogTable(spark, f"{base}/page_jump_rate", ["page_id"])
         self.provinces = ChangeLogTable(spark, f"{base}/tmp_city_num_detail", ["province"])
-        self.top = VersionedTable(spark, f"{base}/top_city_num")
+        # Each batch has all ranks, so it replaces the whole snapshot.
+        self.top = ChangeLogTable(spark, f"{base}/top_city_num", ["rank"])
         self.ledger = ChangeLogTable(spark, f"{base}/offset_manager",
                                      ["groupid", "topic", "partition"])
 
@@ -97,7 +100,7 @@ class PageServingTables:
                 (F.col("max_offset") + 1).alias("untiloffset"))
             jobs = [lambda: self.pages.write_batch(pages.join(rates, "page_id", "left"), batch_id),
                     lambda: self.provinces.write_batch(provinces, batch_id),
-                    lambda: self.top.replace(top_provinces_of(provinces)),
+                    lambda: self.top.write_batch(top_provinces_of(provinces), batch_id),
                     lambda: self.ledger.write_batch(ledger, batch_id)]
             with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
                 for done in [pool.submit(job) for job in jobs]:
@@ -105,6 +108,7 @@ class PageServingTables:
             if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
                 self.pages.compact()
                 self.provinces.compact()
+                self.top.compact()
                 self.ledger.compact()
         finally:
             current.unpersist()
@@ -133,19 +137,30 @@ def start_page_rejects(spark: SparkSession, source: str, base: str, checkpoint:
                  every=every, available_now=available_now)
 
 
+def run_page_app(spark: SparkSession, tables_dir: str) -> PageServingTables:
+    """Run the page stream over the whole captured topic and return its serving tables."""
+    base = new_run_dir(spark, "page-stream")
+    run_to_end(start_page_app(spark, topic_glob(tables_dir, "page_topic"), ip_ranges(spark, tables_dir),
+                              base, f"{base}/_checkpoint", available_now=True))
+    return PageServingTables(spark, base)
+
+
+def streamed_page_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per page with a neighbour pair, as the page stream stores them."""
+    return run_page_app(spark, tables_dir).pages.read().select("page_id", "last_page_id", "next_page_id", "num")
+
+
+def streamed_province_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per province, as the page stream stores them."""
+    return run_page_app(spark, tables_dir).provinces.read().select("province", "num")
+
+
 def page_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the page stream over the whole captured topic, then report each serving
     table's row count."""
-    from edupulse.session import new_run_dir
-    base = new_run_dir(spark, "page-stream")
-    query = start_page_app(spark, topic_glob(tables_dir, "page_topic"),
-                           ip_ranges(spark, tables_dir), base, f"{base}/_checkpoint",
-                           available_now=True)
-    rejects = start_page_rejects(spark, topic_glob(tables_dir, "page_topic"), base,
-                                 f"{base}/_checkpoint_rejects", available_now=True)
-    run_to_end(query)
-    run_to_end(rejects)
-    tables = PageServingTables(spark, base)
+    tables = run_page_app(spark, tables_dir)
+    run_to_end(start_page_rejects(spark, topic_glob(tables_dir, "page_topic"), tables.base,
+                                  f"{tables.base}/_checkpoint_rejects", available_now=True))
     out = None
     for name, df in (("page_jump_rate", tables.pages.read()),
                      ("tmp_city_num_detail", tables.provinces.read()),

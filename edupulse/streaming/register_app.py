@@ -1,8 +1,10 @@
-"""Registration stream: all-time counts per platform and sliding-window counts.
+"""Registration stream: all-time counts per platform with the ledger, and sliding windows.
 
-The totals query runs in complete mode (three platforms) and replaces its table each
-batch.  The window query keys state by window start and platform; its result is the
-complete one, so late messages still count in their own windows.
+The totals query keeps two kinds of keyed state: registrations per platform and the
+greatest offset per topic partition.  Both are few, so it runs in complete mode and every
+batch writes the complete totals and the ledger under its own batch id.  The window query
+keys state by window start and platform; its result is the complete one, so late messages
+still count in their own windows.
 """
 
 from __future__ import annotations
@@ -10,38 +12,108 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edupulse.plans.registrations import (count_by_platform, count_by_window,
-                                          registration_records)
-from edupulse.sinks.tables import ChangeLogTable, VersionedTable
+from edupulse.functions.dates import day_key
+from edupulse.plans.ledger import GROUPS
+from edupulse.plans.registrations import (classify_registrations, count_by_window, registration_records,
+                                          registration_rejects)
+from edupulse.session import new_run_dir
+from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable
 from edupulse.sources.topics import read_topic_stream
 from edupulse.streaming.runner import run_to_end, start, topic_glob
 
+GROUP = GROUPS["register_topic"]
+
+
+def running_state(messages: DataFrame) -> DataFrame:
+    """Valid messages per platform, and the greatest offset per topic partition.
+
+    A row has either a platform or a topic partition.
+    """
+    none = F.lit(None)
+    registration = F.struct(F.col("platform"), none.cast("string").alias("topic"), none.cast("int").alias("partition"))
+    place = F.struct(none.cast("string").alias("platform"), F.col("topic"), F.col("partition"))
+    keys = F.when(F.col("valid"), F.array(registration, place)).otherwise(F.array(place))
+    return (classify_registrations(messages).select(F.explode(keys).alias("key"), "offset")
+            .groupBy("key.platform", "key.topic", "key.partition")
+            .agg(F.count(F.lit(1)).alias("registrations"), F.max("offset").alias("max_offset")))
+
+
+class RegisterServingTables:
+    def __init__(self, spark: SparkSession, base: str):
+        self.base = base
+        self.totals = ChangeLogTable(spark, f"{base}/registration_totals", ["platform"])
+        self.ledger = ChangeLogTable(spark, f"{base}/offset_manager", ["groupid", "topic", "partition"])
+
+    def write(self, current: DataFrame, batch_id: int) -> None:
+        """Store the complete current totals and the ledger of one batch."""
+        current = current.persist()
+        try:
+            is_total = F.col("platform").isNotNull()
+            self.totals.write_batch(current.where(is_total).select("platform", "registrations"), batch_id)
+            self.ledger.write_batch(current.where(~is_total).select(
+                F.lit(GROUP).alias("groupid"), "topic", "partition",
+                (F.col("max_offset") + 1).alias("untiloffset")), batch_id)
+            if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+                self.totals.compact()
+                self.ledger.compact()
+        finally:
+            current.unpersist()
+
 
 def start_totals(spark: SparkSession, source: str, base: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = False,
                  every: str = "3 seconds"):
-    table = VersionedTable(spark, f"{base}/registration_totals")
-    totals = count_by_platform(registration_records(read_topic_stream(spark, source,
-                                                                      max_files_per_trigger)))
-    return start(totals, checkpoint, foreach_batch=lambda df, _bid: table.replace(df),
-                 output_mode="complete", every=every, available_now=available_now)
+    tables = RegisterServingTables(spark, base)
+    state = running_state(read_topic_stream(spark, source, max_files_per_trigger))
+    return start(state, checkpoint, foreach_batch=tables.write, output_mode="complete",
+                 every=every, available_now=available_now)
+
+
+def start_register_rejects(spark: SparkSession, source: str, base: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None, available_now: bool = False,
+                           every: str = "3 seconds"):
+    """Quarantine registration messages that cannot be read, by broker day.
+
+    It reads the same source as :func:`start_totals` with a checkpoint of its own.
+    """
+    rejects = registration_rejects(read_topic_stream(spark, source, max_files_per_trigger))
+    return start(rejects.withColumn("dt", day_key("timestamp")), checkpoint, output_mode="append",
+                 sink_format="parquet", path=f"{base}/quarantine/register_topic", partition_by=("dt",),
+                 every=every, available_now=available_now)
+
+
+def windows_table(spark: SparkSession, base: str) -> ChangeLogTable:
+    return ChangeLogTable(spark, f"{base}/registration_windows", ["window_start", "platform"])
 
 
 def start_windows(spark: SparkSession, source: str, base: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = False,
                   every: str = "6 seconds"):
-    table = ChangeLogTable(spark, f"{base}/registration_windows", ["window_start", "platform"])
+    table = windows_table(spark, base)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        table.write_batch(changed, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            table.compact()
+
     windows = count_by_window(registration_records(read_topic_stream(spark, source,
                                                                      max_files_per_trigger)))
-    return start(windows, checkpoint, foreach_batch=table.write_batch, output_mode="update",
+    return start(windows, checkpoint, foreach_batch=write, output_mode="update",
                  every=every, available_now=available_now)
 
 
 def registration_stream_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the totals stream over the whole captured topic and read its table back."""
-    from edupulse.session import new_run_dir
-    base = new_run_dir(spark, "register-stream")
-    run_to_end(start_totals(spark, topic_glob(tables_dir, "register_topic"), base,
-                            f"{base}/_checkpoint", available_now=True))
-    return VersionedTable(spark, f"{base}/registration_totals").read().select(
-        "platform", F.col("registrations").cast("bigint"))
+    """Run the totals stream and its quarantine over the whole captured topic and read the
+    totals back."""
+    base, source = new_run_dir(spark, "register-stream"), topic_glob(tables_dir, "register_topic")
+    run_to_end(start_totals(spark, source, base, f"{base}/_checkpoint", available_now=True))
+    run_to_end(start_register_rejects(spark, source, base, f"{base}/_checkpoint_rejects", available_now=True))
+    return RegisterServingTables(spark, base).totals.read().select("platform", "registrations")
+
+
+def streamed_registration_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the window stream over the whole captured topic and read its table back."""
+    base = new_run_dir(spark, "register-windows")
+    run_to_end(start_windows(spark, topic_glob(tables_dir, "register_topic"), base, f"{base}/_checkpoint",
+                             available_now=True))
+    return windows_table(spark, base).read().select("window_start", "window_end", "platform", "registrations")

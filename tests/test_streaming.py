@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from edupulse.plans import answers, pages, registrations
+from edupulse.plans.ledger import ledger_rows
 from edupulse.plans.prediction import fit, predict
 from edupulse.sinks.tables import ChangeLogTable
 from edupulse.streaming import page_app, quiz_app, register_app
@@ -88,9 +89,16 @@ def test_registration_totals_stream(spark, sf001, tmp_path):
                                   str(tmp_path / "out"), str(tmp_path / "ckpt"),
                                   max_files_per_trigger=1, available_now=True)
     run_to_end(q)
-    from edupulse.sinks.tables import VersionedTable
-    got = VersionedTable(spark, str(tmp_path / "out" / "registration_totals")).read()
-    assert rows_of_spark(got) == rows_of_spark(registrations.registration_totals(spark, sf001))
+    r = register_app.start_register_rejects(spark, str(tmp_path / "src" / "*" / "*.parquet"), str(tmp_path / "out"),
+                                            str(tmp_path / "ckpt_rejects"), available_now=True)
+    run_to_end(r)
+    tables = register_app.RegisterServingTables(spark, str(tmp_path / "out"))
+    assert rows_of_spark(tables.totals.read()) == rows_of_spark(registrations.registration_totals(spark, sf001))
+    messages = registrations.read_topic(spark, sf001, "register_topic")
+    assert rows_of_spark(tables.ledger.read()) == rows_of_spark(ledger_rows(messages, register_app.GROUP))
+    want = registrations.registration_rejects(messages)
+    rejects = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "register_topic"))
+    assert rows_of_spark(rejects.select(*want.columns)) == rows_of_spark(want) != []
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
@@ -145,6 +153,22 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [(1, 6), (2, 8), (3, 1)]
 
 
+def test_readers_list_only_batches_after_the_last_compaction(spark, tmp_path):
+    path = str(tmp_path / "long")
+    for batch in range(9):
+        # a new object each time, as after a restart
+        table = ChangeLogTable(spark, path, ["k"])
+        table.write_batch(spark.createDataFrame([(batch % 4, batch)], "k int, v int"), batch)
+        if batch % 3 == 2:
+            table.compact()
+    table.write_batch(spark.createDataFrame([(0, 8)], "k int, v int"), 8)
+    table.write_batch(spark.createDataFrame([(7, 9)], "k int, v int"), 9)
+    current = ChangeLogTable(spark, path, ["k"]).read()
+    assert sorted(map(tuple, current.collect())) == [(0, 8), (1, 5), (2, 6), (3, 7), (7, 9)]
+    batches = {f.split("_batch=")[1].split("/")[0] for f in current.inputFiles() if "_batch=" in f}
+    assert batches == {"8", "9"}
+
+
 def test_registration_windows_stream_equals_batch(spark, sf001, tmp_path):
     _split_topic(spark, sf001, "register_topic", str(tmp_path / "src"), 3)
     q = register_app.start_windows(spark, str(tmp_path / "src" / "*" / "*.parquet"),
