@@ -11,6 +11,7 @@ from edupulse.functions.dates import day_key
 from edupulse.functions.ip import ip_to_number
 from edupulse.functions.text import field_at, percent_text
 from edupulse.operators.ranges import locate
+from edupulse.session import reliable_checkpoint
 from edupulse.sources.files import json_object
 from edupulse.sources.landing import read_table
 from edupulse.sources.topics import read_topic
@@ -102,7 +103,8 @@ def conversion(totals: DataFrame, steps=CONVERSION_STEPS) -> DataFrame:
 
 
 def page_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conversion(page_totals(spark, tables_dir).select("page_id", "num"))
+    # One row per page, read twice: as a step and as the step before.
+    return conversion(reliable_checkpoint(page_totals(spark, tables_dir).select("page_id", "num")))
 
 
 def ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,9 +165,9 @@ def merge_page_totals(spark: SparkSession, tables_dir: str, cutoff: str = MERGE_
     records = classify_pages(read_topic(spark, tables_dir, PAGE_TOPIC)).where("valid")
     events = page_events(records)
     early = F.col("timestamp") < F.lit(cutoff).cast("timestamp")
-    before = events.where(early).groupBy("page_id").agg(F.count(F.lit(1)).alias("num"))
-    delta = events.where(~early).groupBy("page_id").agg(F.count(F.lit(1)).alias("num"))
-    return merge_totals(before, delta)
+    counts = reliable_checkpoint(
+        events.groupBy("page_id", early.alias("early")).agg(F.count(F.lit(1)).alias("num")))
+    return merge_totals(counts.where("early"), counts.where("not early"))
 
 
 def top_page_paths(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

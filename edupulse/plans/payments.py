@@ -16,6 +16,7 @@ from edupulse.operators.joins import join_null_safe
 from edupulse.operators.ranges import size_checked_broadcast
 from edupulse.plans.loads import (MEMBER_DETAIL_SQL, PAYMENT_DETAIL_SQL, VIP_LEVEL_LOOKUP_SQL,
                                   lookup, records)
+from edupulse.session import reliable_checkpoint
 from edupulse.sinks.history_store import PaymentHistoryStore
 from edupulse.sinks.tables import VersionedTable
 
@@ -116,7 +117,8 @@ def advance_payment_history(spark: SparkSession, tables_dir: str,
 def preview_history_changes(spark: SparkSession, tables_dir: str,
                             day: str = PREVIEW_DAY) -> DataFrame:
     """Rows of the history before ``day`` plus the rows that the day opens, marked."""
-    deltas = daily_payment_delta(spark, tables_dir)
+    # The deltas are read several times; the checkpoint parses the payments once.
+    deltas = reliable_checkpoint(daily_payment_delta(spark, tables_dir).where(F.col("dt") <= day))
     before = rebuild_history(deltas.where(F.col("dt") < day))
     date = _dt.datetime.strptime(day, "%Y%m%d").date()
     return preview_changes(before, deltas.where(F.col("dt") == day), date)
