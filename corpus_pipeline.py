@@ -29,7 +29,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicate_groups(docs, similarity=80).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
 

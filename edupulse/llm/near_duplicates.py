@@ -58,11 +58,11 @@ def set_summaries(docs: DataFrame) -> DataFrame:
     return map_blocks(docs, work, f"doc_id {doc_id}, n_shingles bigint, digest binary, minwise array<int>")
 
 
-def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int) -> DataFrame:
+def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, similarity: int) -> DataFrame:
     """(node, doc_id, minwise) of nodes with at least two documents.
 
     At each level a node larger than ``node_rows`` picks one or two of the minwise columns
-    (100 / SIMILAR on average, so that a similar pair is expected to stay together in one
+    (100 / ``similarity`` on average, so that a similar pair is expected to stay together in one
     branch however deep the tree) and its documents part by their values.
     """
     level = sets.select("doc_id", "minwise", F.explode(F.transform(
@@ -79,7 +79,7 @@ def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int) -> DataFrame:
         if last or large.isEmpty():
             break
         pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(MINWISE)).cast("int")
-        second = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(SIMILAR)) < 100 - SIMILAR
+        second = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(similarity)) < 100 - similarity
         picks = F.when(second, F.array(pick(1), pick(2))).otherwise(F.array(pick(1)))
         level = large.select("doc_id", "minwise", F.explode(F.transform(
             picks, lambda c: F.xxhash64("node", c, F.element_at("minwise", c + 1)))).alias("node"))
@@ -110,11 +110,11 @@ def _links(doc_ids: np.ndarray, pairs: list[tuple[int, int]], kind: pa.DataType)
     return pa.RecordBatch.from_arrays([pa.array(doc_ids[index[:, i]], kind) for i in (0, 1)], ["a", "b"])
 
 
-def candidate_links(nodes: DataFrame) -> DataFrame:
-    """Pairs within a node that agree on six tenths of the minwise columns.
+def candidate_links(nodes: DataFrame, similarity: int) -> DataFrame:
+    """Pairs within a node that agree on enough of the minwise columns.
 
-    A pair at the threshold agrees on 85 of 100 and misses six tenths by more than five
-    standard deviations.  A node's groups come as links to their first member.
+    A pair at the threshold agrees on ``similarity`` of 100; 25 less are asked for, which is
+    five standard deviations at 80 and more above.  A node's groups come as links to their first member.
     """
     doc_id = nodes.schema["doc_id"].dataType.simpleString()
 
@@ -123,7 +123,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
             rows = node.column("minwise").combine_chunks().flatten().to_numpy().reshape(-1, MINWISE)
             ids = node.column("doc_id").to_numpy()
             found = list(grow_groups(len(rows), lambda i, others:
-                                     (rows[others] == rows[i]).sum(1) >= 0.6 * MINWISE))
+                                     100 * (rows[others] == rows[i]).sum(1) >= (similarity - 25) * MINWISE))
             if found:
                 yield _links(ids, found, node.schema.field("doc_id").type)
 
@@ -131,7 +131,7 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
         .mapInArrow(run, f"a {doc_id}, b {doc_id}")
 
 
-def confirmed_links(texts: DataFrame) -> DataFrame:
+def confirmed_links(texts: DataFrame, similarity: int) -> DataFrame:
     """Links between the texts of one unit whose full sets are similar enough."""
     doc_id = texts.schema["doc_id"].dataType.simpleString()
 
@@ -149,7 +149,7 @@ def confirmed_links(texts: DataFrame) -> DataFrame:
                     common = np.array([marked[numbers[starts[j]:starts[j + 1]]].sum() for j in others])
                 else:
                     common = np.add.reduceat(marked[numbers], starts[:-1], dtype=np.int64)[others]
-                return 100 * common >= SIMILAR * (sizes[i] + sizes[others] - common)
+                return 100 * common >= similarity * (sizes[i] + sizes[others] - common)
 
             if found := list(grow_groups(len(sets), similar)):
                 yield _links(unit.column("doc_id").to_numpy(), found, unit.schema.field("doc_id").type)
@@ -158,11 +158,11 @@ def confirmed_links(texts: DataFrame) -> DataFrame:
         .mapInArrow(run, f"a {doc_id}, b {doc_id}")
 
 
-def near_duplicate_groups(docs: DataFrame, trees: int = TREES, node_rows: int = NODE_ROWS,
-                          unit_shingles: int = UNIT_SHINGLES) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILAR, trees: int = TREES,
+                          node_rows: int = NODE_ROWS, unit_shingles: int = UNIT_SHINGLES) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
-    Documents whose shingle sets have a Jaccard similarity of at least 0.85 are linked;
+    Documents whose shingle sets have a Jaccard similarity of at least ``similarity`` percent are linked;
     ``component_id`` is the smallest doc_id that links reach, and only that document is
     kept.  Texts that are null, empty or without words link with nothing.  Equal sets are
     joined by their digest before the trees, so copies cost one row each.  A pair at the
@@ -175,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, trees: int = TREES, node_rows: int =
     distinct = reliable_checkpoint(summaries.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("minwise").alias("minwise")))
 
-    clusters = connected_components(candidate_links(chosen_path_nodes(distinct, trees, node_rows)))
+    clusters = connected_components(candidate_links(chosen_path_nodes(distinct, trees, node_rows, similarity), similarity))
     clusters = clusters.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     # A cluster too large for one task is cut into parts, and every two parts make a unit.
     parts = clusters.groupBy("component").agg(
@@ -186,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, trees: int = TREES, node_rows: int =
             F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64(
                 "component", F.least("part", other), F.greatest("part", other))))).alias("unit"))
     texts = docs.select("doc_id", "text").join(units, "doc_id")
-    components = connected_components(confirmed_links(texts))
+    components = connected_components(confirmed_links(texts, similarity))
 
     first = distinct.select("digest", F.col("doc_id").alias("node"))
     root = F.coalesce("component", "node", "doc_id")

@@ -62,6 +62,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
             assert [got[i].component_id for i in range(len(sets))] == root
 
 
+def test_similarity_decides_which_copies_are_linked(spark):
+    # The two texts share 86 of 106 shingles, a similarity of 0.81.
+    words = [f"w{i}" for i in range(100)]
+    twice = [w if i not in (30, 60) else "changed" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(twice))], "doc_id bigint, text string")
+    for similarity, kept in ((85, 2), (80, 1)):
+        assert near_duplicates.near_duplicate_groups(docs, similarity).where("kept").count() == kept
+
+
 def test_repeated_spans_equal_a_set_of_all_windows(docs, texts):
     got = {r.doc_id: r for r in repeated_spans.repeated_spans(docs).collect()}
     seen = set()
