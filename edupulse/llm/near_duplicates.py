@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm.blocks import Block, groups_of, map_blocks, text_blocks
@@ -25,6 +25,7 @@ SIMILAR = 85
 MINWISE = 64
 TREES = 10
 NODE_ROWS = 2000
+LEAF_ROWS = 200_000
 UNIT_SHINGLES = 4_000_000
 DEPTH = 6
 SEEDS = np.random.default_rng(29).integers(1, 1 << 62, MINWISE, np.uint64)
@@ -58,12 +59,21 @@ def set_summaries(docs: DataFrame) -> DataFrame:
     return map_blocks(docs, work, f"doc_id {doc_id}, n_shingles bigint, digest binary, minwise array<int>")
 
 
-def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, similarity: int) -> DataFrame:
+def units_of(group: str, row: str) -> Column:
+    """One row per unit to compare: a group cut into ``parts`` has one for every two of them."""
+    part = F.pmod(F.xxhash64(row), F.col("parts")).cast("int")
+    return F.explode(F.when(F.col("parts") <= 2, F.array(F.xxhash64(group))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64(
+            group, F.least(part, other), F.greatest(part, other)))))
+
+
+def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, leaf_rows: int, similarity: int) -> DataFrame:
     """(node, doc_id, minwise) of nodes with at least two documents.
 
     At each level a node larger than ``node_rows`` picks one or two of the minwise columns
     (100 / ``similarity`` on average, so that a similar pair is expected to stay together in one
-    branch however deep the tree) and its documents part by their values.
+    branch however deep the tree) and its documents part by their values.  Near copies do not
+    part; what the last level leaves above ``leaf_rows`` is cut into units of about that size.
     """
     level = sets.select("doc_id", "minwise", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(trees - 1)),
@@ -73,7 +83,7 @@ def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, similarity: i
         sizes = level.groupBy("node").count().where("count > 1")
         sized = reliable_checkpoint(level.join(sizes, "node"))
         last = depth == DEPTH - 1
-        small = sized.where(F.lit(last) | (F.col("count") <= node_rows)).drop("count")
+        small = sized.where(F.lit(last) | (F.col("count") <= node_rows))
         leaves = small if leaves is None else leaves.unionByName(small)
         large = sized.where(F.col("count") > node_rows)
         if last or large.isEmpty():
@@ -83,7 +93,8 @@ def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, similarity: i
         picks = F.when(second, F.array(pick(1), pick(2))).otherwise(F.array(pick(1)))
         level = large.select("doc_id", "minwise", F.explode(F.transform(
             picks, lambda c: F.xxhash64("node", c, F.element_at("minwise", c + 1)))).alias("node"))
-    return leaves
+    return leaves.withColumn("parts", F.ceil(2 * F.col("count") / F.lit(leaf_rows)).cast("int")) \
+        .select(units_of("node", "doc_id").alias("node"), "doc_id", "minwise")
 
 
 def grow_groups(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -159,7 +170,8 @@ def confirmed_links(texts: DataFrame, similarity: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILAR, trees: int = TREES,
-                          node_rows: int = NODE_ROWS, unit_shingles: int = UNIT_SHINGLES) -> DataFrame:
+                          node_rows: int = NODE_ROWS, leaf_rows: int = LEAF_ROWS,
+                          unit_shingles: int = UNIT_SHINGLES) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
     Documents whose shingle sets have a Jaccard similarity of at least ``similarity`` percent are linked;
@@ -175,16 +187,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILAR, trees: int
     distinct = reliable_checkpoint(summaries.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("minwise").alias("minwise")))
 
-    clusters = connected_components(candidate_links(chosen_path_nodes(distinct, trees, node_rows, similarity), similarity))
+    clusters = connected_components(candidate_links(chosen_path_nodes(distinct, trees, node_rows, leaf_rows, similarity), similarity))
     clusters = clusters.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     # A cluster too large for one task is cut into parts, and every two parts make a unit.
     parts = clusters.groupBy("component").agg(
         F.ceil(2 * F.sum("n_shingles") / F.lit(unit_shingles)).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    units = clusters.join(parts, "component").withColumn("part", part).select(
-        F.col("node").alias("doc_id"), F.explode(F.when(F.col("parts") <= 2, F.array(F.xxhash64("component"))).otherwise(
-            F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.xxhash64(
-                "component", F.least("part", other), F.greatest("part", other))))).alias("unit"))
+    units = clusters.join(parts, "component").select(
+        F.col("node").alias("doc_id"), units_of("component", "node").alias("unit"))
     texts = docs.select("doc_id", "text").join(units, "doc_id")
     components = connected_components(confirmed_links(texts, similarity))
 

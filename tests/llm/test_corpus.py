@@ -54,7 +54,7 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
                 if a and 100 * len(a & b) >= 85 * len(a | b):
                     root[i] = root[j] = min(root[i], root[j])
     # Small limits make nodes branch and cut clusters into units.
-    for options in ({}, {"node_rows": 2, "unit_shingles": 150}):
+    for options in ({}, {"node_rows": 2, "leaf_rows": 4, "unit_shingles": 150}):
         got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs, **options).collect()}
         assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
         assert all(r.kept == (r.component_id == r.doc_id) for r in got.values())
@@ -71,6 +71,17 @@ def test_similarity_decides_which_copies_are_linked(spark):
         assert near_duplicates.near_duplicate_groups(docs, similarity).where("kept").count() == kept
 
 
+def test_near_copies_that_do_not_part_meet_in_bounded_units(spark):
+    rows = [(i, list(range(near_duplicates.MINWISE))) for i in range(300)]
+    copies = spark.createDataFrame(rows, "doc_id bigint, minwise array<int>")
+    nodes = near_duplicates.chosen_path_nodes(copies, trees=1, node_rows=20, leaf_rows=100, similarity=85)
+    units = collections.defaultdict(set)
+    for r in nodes.collect():
+        units[r.node].add(r.doc_id)
+    assert max(map(len, units.values())) < 150
+    assert len({(a, b) for unit in units.values() for a in unit for b in unit}) == 300 * 300
+
+
 def test_repeated_spans_equal_a_set_of_all_windows(docs, texts):
     got = {r.doc_id: r for r in repeated_spans.repeated_spans(docs).collect()}
     seen = set()
