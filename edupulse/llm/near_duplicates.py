@@ -23,11 +23,11 @@ from edupulse.session import new_run_dir, reliable_checkpoint
 
 SIMILAR = 85
 MINWISE = 64
-TREES = 10
+TREES = 14
 NODE_ROWS = 2000
 LEAF_ROWS = 200_000
 UNIT_SHINGLES = 4_000_000
-DEPTH = 6
+DEPTH = 3
 SEEDS = np.random.default_rng(29).integers(1, 1 << 62, MINWISE, np.uint64)
 
 
@@ -45,18 +45,25 @@ def minwise_rows(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def set_summaries(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, n_shingles, digest of the set (null if empty) and its minwise row."""
+    """Per row: doc_id, n_shingles, digest of the set (null if empty), the minwise shingle that
+    each tree starts from, and one byte of every minwise shingle.
+
+    Bytes are enough to part and compare documents: equal shingles always have equal bytes.
+    """
     def work(block: Block) -> pa.RecordBatch:
         sets = shingle_sets(block)
         digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
+        rows = minwise_rows(sets)
         return pa.RecordBatch.from_arrays(
             [block.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array(digests, pa.binary()),
-             pa.FixedSizeListArray.from_arrays(pa.array(minwise_rows(sets).ravel()), MINWISE)
-             .cast(pa.list_(pa.int32()))], ["doc_id", "n_shingles", "digest", "minwise"])
+             pa.FixedSizeListArray.from_arrays(pa.array(rows[:, :TREES].ravel()), TREES).cast(pa.list_(pa.int32())),
+             pa.array([row.tobytes() for row in rows.astype(np.uint8)], pa.binary())],
+            ["doc_id", "n_shingles", "digest", "roots", "minwise"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return map_blocks(docs, work, f"doc_id {doc_id}, n_shingles bigint, digest binary, minwise array<int>")
+    return map_blocks(docs, work, f"doc_id {doc_id}, n_shingles bigint, digest binary, "
+                                  "roots array<int>, minwise binary")
 
 
 def units_of(group: str, row: str) -> Column:
@@ -67,17 +74,16 @@ def units_of(group: str, row: str) -> Column:
             group, F.least(part, other), F.greatest(part, other)))))
 
 
-def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, leaf_rows: int, similarity: int) -> DataFrame:
+def chosen_path_nodes(sets: DataFrame, node_rows: int, leaf_rows: int) -> DataFrame:
     """(node, doc_id, minwise) of nodes with at least two documents.
 
-    At each level a node larger than ``node_rows`` picks one or two of the minwise columns
-    (100 / ``similarity`` on average, so that a similar pair is expected to stay together in one
-    branch however deep the tree) and its documents part by their values.  Near copies do not
-    part; what the last level leaves above ``leaf_rows`` is cut into units of about that size.
+    At each level the documents of a node larger than ``node_rows`` part by two of the minwise
+    columns, each on its own.  A similar pair stays together in more than one branch on
+    average, so deeper levels hardly lose any.  Near copies do not part; what the last level
+    leaves above ``leaf_rows`` is cut into units of about that size.
     """
     level = sets.select("doc_id", "minwise", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(trees - 1)),
-        lambda t: F.xxhash64(t, F.element_at("minwise", t + 1)))).alias("node"))
+        "roots", lambda root, tree: F.xxhash64(tree, root))).alias("node"))
     leaves = None
     for depth in range(DEPTH):
         sizes = level.groupBy("node").count().where("count > 1")
@@ -88,11 +94,10 @@ def chosen_path_nodes(sets: DataFrame, trees: int, node_rows: int, leaf_rows: in
         large = sized.where(F.col("count") > node_rows)
         if last or large.isEmpty():
             break
-        pick = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(MINWISE)).cast("int")
-        second = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(similarity)) < 100 - similarity
-        picks = F.when(second, F.array(pick(1), pick(2))).otherwise(F.array(pick(1)))
+        picks = F.array_distinct(F.array(*(
+            F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(MINWISE)).cast("int") for salt in (1, 2))))
         level = large.select("doc_id", "minwise", F.explode(F.transform(
-            picks, lambda c: F.xxhash64("node", c, F.element_at("minwise", c + 1)))).alias("node"))
+            picks, lambda c: F.xxhash64("node", c, F.substring("minwise", c + 1, F.lit(1))))).alias("node"))
     return leaves.withColumn("parts", F.ceil(2 * F.col("count") / F.lit(leaf_rows)).cast("int")) \
         .select(units_of("node", "doc_id").alias("node"), "doc_id", "minwise")
 
@@ -124,17 +129,22 @@ def _links(doc_ids: np.ndarray, pairs: list[tuple[int, int]], kind: pa.DataType)
 def candidate_links(nodes: DataFrame, similarity: int) -> DataFrame:
     """Pairs within a node that agree on enough of the minwise columns.
 
-    A pair at the threshold agrees on ``similarity`` of 100; 25 less are asked for, which is
-    five standard deviations at 80 and more above.  A node's groups come as links to their first member.
+    A pair at the threshold agrees on ``similarity`` of 100; 30 less are asked for, which
+    one in fifty million misses at 80, and fewer above.  A node's groups come as links to their first member.
     """
     doc_id = nodes.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
         for node in groups_of(batches, "node"):
-            rows = node.column("minwise").combine_chunks().flatten().to_numpy().reshape(-1, MINWISE)
+            rows = np.frombuffer(b"".join(node.column("minwise").to_pylist()), np.uint8).reshape(-1, MINWISE)
             ids = node.column("doc_id").to_numpy()
-            found = list(grow_groups(len(rows), lambda i, others:
-                                     100 * (rows[others] == rows[i]).sum(1) >= (similarity - 25) * MINWISE))
+
+            def similar(i: int, others: np.ndarray) -> np.ndarray:
+                # Eight columns at a time: each byte of the sum counts up to eight.
+                agree = (rows[others] == rows[i]).view(np.uint64).sum(1).view(np.uint8).reshape(-1, 8).sum(1)
+                return 100 * agree >= (similarity - 30) * MINWISE
+
+            found = list(grow_groups(len(rows), similar))
             if found:
                 yield _links(ids, found, node.schema.field("doc_id").type)
 
@@ -169,25 +179,26 @@ def confirmed_links(texts: DataFrame, similarity: int) -> DataFrame:
         .mapInArrow(run, f"a {doc_id}, b {doc_id}")
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILAR, trees: int = TREES,
-                          node_rows: int = NODE_ROWS, leaf_rows: int = LEAF_ROWS,
-                          unit_shingles: int = UNIT_SHINGLES) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: int = SIMILAR, node_rows: int = NODE_ROWS,
+                          leaf_rows: int = LEAF_ROWS, unit_shingles: int = UNIT_SHINGLES) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
     Documents whose shingle sets have a Jaccard similarity of at least ``similarity`` percent are linked;
     ``component_id`` is the smallest doc_id that links reach, and only that document is
     kept.  Texts that are null, empty or without words link with nothing.  Equal sets are
     joined by their digest before the trees, so copies cost one row each.  A pair at the
-    threshold escapes all ten trees with a chance below one in a hundred million.
+    threshold is missed with a chance below one in five million, even if all its nodes branch
+    at every level (for thresholds from 80; ten times less at 85).
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "shingle-sets")
     set_summaries(docs).write.parquet(path)
     summaries = spark.read.parquet(path)
     distinct = reliable_checkpoint(summaries.where("digest IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("minwise").alias("minwise")))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("roots").alias("roots"),
+        F.first("minwise").alias("minwise")))
 
-    clusters = connected_components(candidate_links(chosen_path_nodes(distinct, trees, node_rows, leaf_rows, similarity), similarity))
+    clusters = connected_components(candidate_links(chosen_path_nodes(distinct, node_rows, leaf_rows), similarity))
     clusters = clusters.join(distinct.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     # A cluster too large for one task is cut into parts, and every two parts make a unit.
     parts = clusters.groupBy("component").agg(

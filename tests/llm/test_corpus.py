@@ -58,8 +58,17 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
         got = {r.doc_id: r for r in near_duplicates.near_duplicate_groups(docs, **options).collect()}
         assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
         assert all(r.kept == (r.component_id == r.doc_id) for r in got.values())
-        if not options:
-            assert [got[i].component_id for i in range(len(sets))] == root
+        assert [got[i].component_id for i in range(len(sets))] == root
+
+
+def test_similar_pairs_stay_linked_where_all_nodes_branch(spark):
+    rows = []
+    for pair in range(2000):
+        words = [f"{pair}w{i}" for i in range(93)]
+        changed = [w if i not in (40, 42) else "changed" for i, w in enumerate(words)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert near_duplicates.near_duplicate_groups(docs, node_rows=1).where("kept").count() == 2000
 
 
 def test_similarity_decides_which_copies_are_linked(spark):
@@ -72,9 +81,9 @@ def test_similarity_decides_which_copies_are_linked(spark):
 
 
 def test_near_copies_that_do_not_part_meet_in_bounded_units(spark):
-    rows = [(i, list(range(near_duplicates.MINWISE))) for i in range(300)]
-    copies = spark.createDataFrame(rows, "doc_id bigint, minwise array<int>")
-    nodes = near_duplicates.chosen_path_nodes(copies, trees=1, node_rows=20, leaf_rows=100, similarity=85)
+    rows = [(i, [7], bytes(near_duplicates.MINWISE)) for i in range(300)]
+    copies = spark.createDataFrame(rows, "doc_id bigint, roots array<int>, minwise binary")
+    nodes = near_duplicates.chosen_path_nodes(copies, node_rows=20, leaf_rows=100)
     units = collections.defaultdict(set)
     for r in nodes.collect():
         units[r.node].add(r.doc_id)
