@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 BITS, SIZES = 11, (2, 3)
 # Fewer n-grams (about 40 letters) say too little to call a text foreign.
 EVIDENCE = 80
+# Share of the learned rows of a language that are taken as typical of it.
+TYPICAL = 0.98
 LETTER = regex.compile(r"\p{L}")
 
 
@@ -28,7 +30,7 @@ class LanguageModel(NamedTuple):
     idf: np.ndarray
     centroids: np.ndarray
     languages: np.ndarray
-    max_distance: float
+    max_distances: np.ndarray
 
 
 def cluster_centroids(vectors: np.ndarray, clusters: int, rounds: int = 10) -> np.ndarray:
@@ -45,8 +47,9 @@ def cluster_centroids(vectors: np.ndarray, clusters: int, rounds: int = 10) -> n
 def train_languages(labelled: DataFrame, per_language: int = 400, clusters: int = 4) -> LanguageModel:
     """Learn centroids from doc_id, text and lang of about ``per_language`` rows a language.
 
-    A text farther from every centroid than any text of the sample, by a tenth, counts as
-    being in no known language, unless it is very short.
+    A text counts as being in no known language if its distance from the nearest centroid is
+    more than halfway from that of the language's typical texts to 1, where nothing is shared,
+    unless it is very short.  A few odd rows in the sample do not move that limit.
     """
     counts, langs = labelled_counts(draw_labelled(labelled, "lang", per_language), "lang", BITS, letter_counts)
     idf = learn_idf(counts)
@@ -54,11 +57,14 @@ def train_languages(labelled: DataFrame, per_language: int = 400, clusters: int
     parts = {lang: cluster_centroids(vectors[langs == lang], clusters) for lang in sorted(set(langs))
              if vectors[langs == lang].any()}
     if not parts:
-        return LanguageModel(idf, np.zeros((0, 1 << BITS), np.float32), np.zeros(0, object), 1.0)
+        return LanguageModel(idf, np.zeros((0, 1 << BITS), np.float32), np.zeros(0, object), np.zeros(0))
     centroids = np.concatenate(list(parts.values())).astype(np.float32)
-    nearest = (vectors[counts.sum(1) >= EVIDENCE] @ centroids.T).max(1, initial=0)
-    return LanguageModel(idf, centroids, np.repeat(list(parts), [len(c) for c in parts.values()]).astype(object),
-                         float(1.1 * (1 - nearest.min(initial=1))))
+    limits = []
+    for lang, own in parts.items():
+        distances = 1 - (vectors[(langs == lang) & (counts.sum(1) >= EVIDENCE)] @ own.T).max(1, initial=0)
+        limits.append((1 + np.quantile(distances, TYPICAL)) / 2 if len(distances) else 1.0)
+    sizes = [len(c) for c in parts.values()]
+    return LanguageModel(idf, centroids, np.repeat(list(parts), sizes).astype(object), np.repeat(limits, sizes))
 
 
 def _nearest(model: LanguageModel, block: Block) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -69,8 +75,9 @@ def _nearest(model: LanguageModel, block: Block) -> tuple[list[str], np.ndarray,
     counts = letter_counts(block)
     cosines = tfidf(counts, model.idf) @ model.centroids.T
     letters = np.array([bool(LETTER.search(block.raw(i).decode(errors="replace"))) for i in range(docs)])
-    langs = np.where(letters, model.languages[cosines.argmax(1)], UNDETERMINED)
-    far = (1 - cosines.max(1) > model.max_distance) & (counts.sum(1) >= EVIDENCE)
+    nearest = cosines.argmax(1)
+    langs = np.where(letters, model.languages[nearest], UNDETERMINED)
+    far = (1 - cosines.max(1) > model.max_distances[nearest]) & (counts.sum(1) >= EVIDENCE)
     return langs.tolist(), np.where(letters, cosines.max(1).clip(0, 1), 0.0), far | ~letters
 
 

@@ -220,6 +220,24 @@ def test_classifiers_on_documents_they_did_not_learn_from(spark):
     assert rated.where("quality = 0").selectExpr("avg(predicted)").first()[0] < 0.2
 
 
+def test_unlearned_languages_are_rejected_despite_odd_rows_in_the_sample(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")) \
+        .select("doc_id", "text", "lang")
+    # Letters without sense, made up for this test and labelled as Spanish.
+    odd = [(-i, "".join(random.Random(i).choices("qxzwkjvy", k=300)), "es") for i in range(1, 7)]
+    model = language_id.train_languages(docs.union(spark.createDataFrame(odd, docs.schema)))
+    foreign = [
+        "La città si trova nella parte settentrionale del paese e conta circa ventimila abitanti, che vivono "
+        "soprattutto di agricoltura e di piccolo commercio. Ogni anno gli abitanti organizzano una grande festa.",
+        "Miasto leży w północnej części kraju i liczy około dwudziestu tysięcy mieszkańców, którzy utrzymują się "
+        "głównie z rolnictwa oraz drobnego handlu. Każdego roku mieszkańcy organizują wielkie święto.",
+        "Kaupunki sijaitsee maan pohjoisosassa ja siellä asuu noin kaksikymmentätuhatta asukasta, jotka saavat "
+        "elantonsa pääasiassa maataloudesta. Joka vuosi asukkaat järjestävät suuren juhlan."]
+    texts = spark.createDataFrame(list(enumerate(foreign)), "doc_id int, text string")
+    assert language_id.keep_known_languages(texts, model).count() == 0
+    assert language_id.keep_known_languages(docs, model).count() > 0.999 * docs.count()
+
+
 def test_every_operator_takes_an_empty_table(spark, docs, tmp_path):
     docs.limit(0).write.parquet(str(tmp_path / "none"))
     none, ranks = spark.read.parquet(str(tmp_path / "none")), pretokens.read_ranks("byte_bpe_50k.tiktoken")
