@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -109,6 +110,14 @@ def test_repeated_spans_equal_a_set_of_all_windows(docs, texts):
     assert cleaned.columns == docs.columns and cleaned.count() == len(texts)
 
 
+def test_texts_around_an_anchor_are_copies_only_if_all_bits_agree():
+    keys = np.array([(1, 1 << 40), (1, (1 << 40) + 1), (1, 1 << 40)], repeated_spans.KEY)
+    table = pa.table({"block": [0], "keys": [keys.tobytes()], "ids": [np.arange(3).tobytes()],
+                      "counts": [np.ones(3, np.uint32).tobytes()]})
+    marks = repeated_spans._judge_anchors(0, table).column("note")[0].as_py()
+    assert list(marks) == [repeated_spans.COMPARE, repeated_spans.COMPARE, repeated_spans.COPY]
+
+
 def test_tokens_equal_the_library_and_decode_exactly(docs, texts):
     ranks = pretokens.read_ranks("byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=pretokens.PATTERN, special_tokens={},
