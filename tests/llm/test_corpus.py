@@ -92,8 +92,10 @@ def test_near_copies_that_do_not_part_meet_in_bounded_units(spark):
     assert len({(a, b) for unit in units.values() for a in unit for b in unit}) == 300 * 300
 
 
-def test_repeated_spans_equal_a_set_of_all_windows(docs, texts):
-    got = {r.doc_id: r for r in repeated_spans.repeated_spans(docs).collect()}
+# With a limit of one text, anchors with different surroundings are spread over tasks.
+@pytest.mark.parametrize("anchor_texts", [repeated_spans.ANCHOR_TEXTS, 1])
+def test_repeated_spans_equal_a_set_of_all_windows(docs, texts, anchor_texts):
+    got = {r.doc_id: r for r in repeated_spans.repeated_spans(docs, anchor_texts).collect()}
     seen = set()
     for i, text in enumerate(texts):
         raw = (text or "").encode()
