@@ -34,8 +34,9 @@ class Block(NamedTuple):
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
-                size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut batches into blocks of about ``size`` bytes; null texts count as empty.
+                size: int = BLOCK_BYTES, most: int | None = None) -> Iterator[Block]:
+    """Cut batches into blocks of about ``size`` bytes, of at most ``most`` documents if given;
+    null texts count as empty.
 
     A document is never cut, so one longer than ``size`` makes a block of its own.
     """
@@ -49,25 +50,25 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
         first = 0
         while first < len(texts):
             last = int(np.searchsorted(ends, ends[first] + size, side="right")) - 1
-            last = min(max(last, first + 1), len(texts))
+            last = min(max(last, first + 1), len(texts), first + (most or len(texts)))
             yield Block(batch.slice(first, last - first), data[ends[first]:ends[last]],
                         ends[first:last + 1] - ends[first])
             first = last
 
 
 def map_blocks(docs: DataFrame, work: Callable[[Block], pa.RecordBatch], schema: str,
-               columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+               columns: tuple[str, ...] = ("doc_id", "text"), most: int | None = None) -> DataFrame:
     """One output batch per block of documents, without a shuffle."""
     def run(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, most=most):
             yield work(block)
     return docs.select(*columns).mapInArrow(run, schema)
 
 
-def filter_blocks(docs: DataFrame, keep: Callable[[Block], np.ndarray]) -> DataFrame:
+def filter_blocks(docs: DataFrame, keep: Callable[[Block], np.ndarray], most: int | None = None) -> DataFrame:
     """The rows for which ``keep`` is true, with all their columns and without a shuffle."""
     def run(batches):
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, most=most):
             yield block.rows.filter(pa.array(keep(block), pa.bool_()))
     return docs.mapInArrow(run, docs.schema)
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm.blocks import Block, filter_blocks, map_blocks
-from edupulse.llm.ngrams import draw_labelled, held_out, labelled_counts, learn_idf, ngram_counts, tfidf
+from edupulse.llm.ngrams import (MOST_TEXTS, draw_labelled, held_out, labelled_counts, learn_idf, ngram_counts,
+                                 tfidf)
 
 UNDETERMINED = "und"
 BITS, SIZES = 11, (2, 3)
@@ -96,14 +97,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
              pa.array(far, pa.bool_())], ["doc_id", "lang_pred", "score", "rejected"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return map_blocks(docs, work, f"doc_id {doc_id}, lang_pred string, score double, rejected boolean")
+    return map_blocks(docs, work, f"doc_id {doc_id}, lang_pred string, score double, rejected boolean",
+                      most=MOST_TEXTS)
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that the model knows."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    return filter_blocks(docs, lambda block: ~_nearest(shared.value, block)[2])
+    return filter_blocks(docs, lambda block: ~_nearest(shared.value, block)[2], MOST_TEXTS)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ counts its edits.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -102,8 +103,9 @@ def _places(text: bytes, starts: np.ndarray, notice: Notice, pattern) -> dict[tu
                                                 key=lambda x: x[1])
             at = text.find(piece, at + 1)
     exact = sorted(found)
+    begins = [s for _, s in exact]
     for (doc, a), (b, edits) in sorted(loose.items()):
-        near = np.searchsorted([s for _, s in exact], b) if exact else 0
+        near = bisect_left(begins, b)
         if not any(a < found[k][0] and k[1] < b for k in exact[max(0, near - 2):near + 1]):
             found[doc, a] = (b, edits)
     return found
@@ -121,6 +123,8 @@ def scan_licenses(docs: DataFrame, notices: Iterable[Notice] = NOTICES) -> DataF
 
     def work(block: Block) -> pa.RecordBatch:
         text, starts, n_words = single_spaced(block)
+        # The blanks before a place count the words before it.
+        blanks = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) == SPACE))
         spans: list[list[dict]] = [[] for _ in n_words]
         for notice in notices:
             pattern = regex.compile(rb"(?b)(?<![^ ])(?:%s){e<=%d}(?![^ ])"
@@ -128,8 +132,8 @@ def scan_licenses(docs: DataFrame, notices: Iterable[Notice] = NOTICES) -> DataF
             for (doc, a), (b, edits) in sorted(_places(text, starts, notice, pattern).items()):
                 spans[doc].append({
                     "label": notice.label, "phrase": notice.phrase,
-                    "first_word": text.count(b" ", int(starts[doc]), a),
-                    "words": text.count(b" ", a, b) + 1, "edits": edits,
+                    "first_word": int(blanks[a] - blanks[starts[doc]]),
+                    "words": int(blanks[b] - blanks[a]) + 1, "edits": edits,
                     "text": text[a:b].decode(errors="replace")})
         kind = pa.list_(pa.struct([("label", pa.string()), ("phrase", pa.string()),
                                    ("first_word", pa.int64()), ("words", pa.int64()),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from edupulse.llm.blocks import Block, map_blocks
 
+# Every text takes a row of counts, however short it is.
+MOST_TEXTS = 500
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
 
 
@@ -87,7 +89,7 @@ def labelled_counts(drawn: DataFrame, label: str, bits: int,
             [block.rows.column(label).cast(pa.string()), pa.array([c.tobytes() for c in counts], pa.binary())],
             ["label", "counts"])
 
-    rows = map_blocks(drawn, work, "label string, counts binary", ("text", label)).toPandas()
+    rows = map_blocks(drawn, work, "label string, counts binary", ("text", label), MOST_TEXTS).toPandas()
     rows = rows.sort_values(["label", "counts"])
     counts = np.frombuffer(b"".join(map(bytes, rows["counts"])), np.uint16).reshape(len(rows), 1 << bits)
     return counts.astype(np.float32), rows["label"].to_numpy(object)

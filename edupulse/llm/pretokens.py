@@ -7,14 +7,15 @@ large corpus repeats words that are already encoded.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import sys
-import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import regex
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -23,13 +24,17 @@ SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 # Odd factors per position, to tell words apart by a sum over their characters.
 WEIGHTS = np.random.default_rng(5).integers(1, 1 << 62, 1 << 12, np.uint64) * np.uint64(2) + np.uint64(1)
 CACHED_WORDS = 600_000
+LONGEST = len(WEIGHTS)
 
 
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """Letter, number, white space or other for every code point."""
-    first = np.array([ord(unicodedata.category(chr(c))[0]) for c in range(sys.maxunicode + 1)], np.uint8)
-    kinds = np.select([first == ord("L"), first == ord("N")], [LETTER, NUMBER], OTHER).astype(np.uint8)
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    every = "".join(map(chr, range(len(kinds))))
+    for kind, name in ((LETTER, "L"), (NUMBER, "N")):
+        for found in regex.finditer(rf"\p{{{name}}}+", every):
+            kinds[found.start():found.end()] = kind
     kinds[[ord(c) for c in WHITE_SPACE]] = SPACE
     return kinds
 
@@ -61,7 +66,10 @@ def word_starts(codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Distinct words of some texts by a 64-bit mark, and which word stands where."""
+    """Distinct words of some texts by a 64-bit mark, and which word stands where.
+
+    Words of over LONGEST characters are marked by a digest of their text.
+    """
 
     marks: list[int]
     texts: Callable[[int], str]
@@ -79,8 +87,10 @@ def distinct_words(texts: list[str]) -> Words:
         return Words([], str, [], [0] * len(heads))
     ends = np.append(starts[1:], len(codes))
     place = np.arange(len(codes)) - np.repeat(starts, ends - starts)
-    marks = np.add.reduceat((codes + np.uint64(1)) * WEIGHTS[place & 4095]
-                            * ((place >> 12) * 2 + 1).astype(np.uint64), starts)
+    marks = np.add.reduceat((codes + np.uint64(1)) * WEIGHTS[place % LONGEST], starts)
+    for i in np.flatnonzero(ends - starts > LONGEST):
+        word = codes[starts[i]:ends[i]].tobytes()
+        marks[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
     distinct, first, word = np.unique(marks, return_index=True, return_inverse=True)
     return Words(distinct.tolist(), lambda i: joined[starts[first[i]]:ends[first[i]]],
                  word.tolist(), np.searchsorted(starts, heads).tolist())
@@ -108,7 +118,10 @@ class WordEncoder:
         found = list(map(known.get, words.marks))
         for i, ids in enumerate(found):
             if ids is None:
-                found[i] = known[words.marks[i]] = np.array(self.encode(words.texts(i)), "<u4").tobytes()
+                word = words.texts(i)
+                found[i] = np.array(self.encode(word), "<u4").tobytes()
+                if len(word) <= LONGEST:
+                    known[words.marks[i]] = found[i]
         pieces = list(map(found.__getitem__, words.places))
         return [b"".join(pieces[a:b]) for a, b in zip(words.cuts, words.cuts[1:])]
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.llm.blocks import Block, filter_blocks, map_blocks
-from edupulse.llm.ngrams import draw_labelled, held_out, labelled_counts, learn_idf, ngram_counts, tfidf
+from edupulse.llm.ngrams import (MOST_TEXTS, draw_labelled, held_out, labelled_counts, learn_idf, ngram_counts,
+                                 tfidf)
 
 BITS, SIZES = 12, (1, 2, 3)
 THRESHOLD = 0.3
@@ -104,13 +105,14 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
             [block.rows.column("doc_id"), pa.array(_votes(shared.value, block), pa.float64())],
             ["doc_id", "score"])
 
-    return map_blocks(docs, work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return map_blocks(docs, work, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double",
+                      most=MOST_TEXTS)
 
 
 def keep_good_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return filter_blocks(docs, lambda block: _votes(shared.value, block) >= threshold)
+    return filter_blocks(docs, lambda block: _votes(shared.value, block) >= threshold, MOST_TEXTS)
 
 
 def learnable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 from edupulse.llm.blocks import Block
@@ -22,7 +24,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, split by white space and without the case of A-Z, and n + 1
-    offsets of the texts' words among them."""
+    offsets of the texts' words among them.
+
+    Words of over 4,096 bytes are hashed by a digest of their text.
+    """
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     before = np.concatenate([[False], inside[:-1]]) if len(data) else inside
     heads = starts[:-1]
@@ -32,8 +37,12 @@ def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
         return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
     place = np.arange(begins[0], len(data)) - np.repeat(begins, np.diff([*begins, len(data)]))
     letters = np.where(inside, LOWER[data] + np.uint64(1), np.uint64(0))[begins[0]:]
-    words = mix(np.add.reduceat(letters * PLACES[place & 4095] * ((place >> 12) * 2 + 1).astype(np.uint64),
-                                begins - begins[0]))
+    words = mix(np.add.reduceat(letters * PLACES[place % len(PLACES)], begins - begins[0]))
+    ends = np.append(begins[1:], len(data))
+    for i in np.flatnonzero(ends - begins > len(PLACES)):
+        word = data[begins[i]:ends[i]].tobytes().rstrip(b" \t\n\v\f\r").lower()
+        if len(word) > len(PLACES):
+            words[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
     return words, np.searchsorted(begins, starts)
 
 

@@ -285,3 +285,31 @@ def test_pruned_search_of_a_shard_finds_the_best():
         found, got = shard.best(terms, weights, 0.0, 5)
         best = np.argsort(-scores)[:5]
         assert set(best) <= set(found.tolist()) and np.allclose(np.sort(got)[-5:], np.sort(scores)[-5:])
+
+
+def test_long_words_keep_apart(spark):
+    # Two words of over 4,096 characters that weighted sums of characters would confuse.
+    first, second = "a" + "k" * 4095 + "b", "d" + "k" * 4095 + "a"
+    rows = [(1, f"x {first} y"), (2, f"x {second} y"), (3, f"x {first} y".upper())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    roots = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()}
+    assert roots == {1: 1, 2: 2, 3: 1}
+    decoded = {r.doc_id: r.decoded.decode() for r in bpe.encode_documents(docs, pretokens.read_ranks("byte_bpe_50k.tiktoken")).collect()}
+    assert decoded == dict(rows)
+
+
+def test_words_of_every_character_equal_the_library():
+    ranks = pretokens.read_ranks("byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("own", pat_str=pretokens.PATTERN, mergeable_ranks=pretokens.parse_ranks(ranks), special_tokens={})
+    texts = [f"x{chr(c)}x 1{chr(c)}1" for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x32000 or c % 97 == 0)]
+    own = pretokens.WordEncoder(ranks).ids(texts)
+    wrong = [hex(ord(t[1])) for t, ids in zip(texts, own) if np.frombuffer(ids, "<u4").tolist() != library.encode_ordinary(t)]
+    assert wrong == []
+
+
+def test_a_text_full_of_notices_takes_linear_time(spark):
+    text = "under the MIT license, or apache licence; " * 25_000
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()[0]
+    exact = [s.first_word for s in row.spans if (s.label, s.edits) == ("mit", 0)]
+    assert exact == list(range(2, 7 * 25_000, 7))
+    assert sum(s.label == "apache" for s in row.spans) == 25_000
