@@ -25,7 +25,7 @@ POINT_KEY = ["userid", "courseid", "pointid"]
 def split_fields(value, n: int):
     """Fields of a tab-separated value with trailing tabs removed, or null when the
     count is not ``n``."""
-    parts = F.split(F.regexp_replace(value, r"\t+$", ""), "\t", -1)
+    parts = F.split(F.regexp_replace(value, r"\t+\z", ""), "\t", -1)
     return F.when(F.size(parts) == n, parts)
 
 

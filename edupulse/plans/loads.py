@@ -41,7 +41,7 @@ def records(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     """
     if detail_dir:
         return read_detail(spark, detail_dir, spec)
-    return _finish(spec, good_records(parsed_lines(spark, tables_dir, spec), spec))
+    return finish_records(spec, good_records(parsed_lines(spark, tables_dir, spec), spec))
 
 
 def read_detail(spark: SparkSession, detail_dir: str, spec: S.RecordSpec) -> DataFrame:
@@ -49,7 +49,7 @@ def read_detail(spark: SparkSession, detail_dir: str, spec: S.RecordSpec) -> Dat
     return spark.read.schema(spec.ddl).parquet(f"{detail_dir.rstrip('/')}/{spec.table}").select(*spec.names)
 
 
-def _finish(spec: S.RecordSpec, df: DataFrame) -> DataFrame:
+def finish_records(spec: S.RecordSpec, df: DataFrame) -> DataFrame:
     if spec is S.MEMBER:
         return mask_member(df)
     if spec is S.REGTYPE:
@@ -182,7 +182,7 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     for landing in ("ods_log_lines", "ods_catalog_lines"):
         specs = [s for s in S.ALL_SPECS if s.landing == landing]
-        lines = landed_lines(spark, tables_dir, landing, [s.file for s in specs], spread_out=True)
+        lines = landed_lines(spark, tables_dir, landing, spread_out=True)
         # Per line: its id text when the line is an object, "" when the object lacks it,
         # null when the line is not a JSON object.
         probe = None
@@ -192,7 +192,8 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.coalesce(parsed.getField(spec.entity_id), F.lit("")))
             is_file = F.col("file") == spec.file
             probe = F.when(is_file, value) if probe is None else probe.when(is_file, value)
-        df = lines.withColumn("_id", probe)
+        # Of files that no load knows, any object passes.
+        df = lines.withColumn("_id", probe.otherwise(F.when(json_object("line", "`_` string").isNotNull(), "0")))
         typed = F.when(F.col("_id").rlike(r"^-?[0-9]+\z"), F.col("_id").try_cast("bigint"))
         reason = F.when(F.col("_id").isNull(), F.lit("not_json")).when(typed.isNull(),
                                                                        F.lit("missing_id"))
@@ -212,7 +213,7 @@ def run_detail_load(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     parsed = parsed.persist()
     try:
         target = f"{warehouse}/{spec.table}"
-        detail = _finish(spec, good_records(parsed, spec))
+        detail = finish_records(spec, good_records(parsed, spec))
         write_partitions(detail, target, ("dt", "dn"))
         write_partitions(rejected_lines(parsed), f"{warehouse}/quarantine/{spec.table}", ("dt",))
     finally:
@@ -348,6 +349,11 @@ SELECT file, dt, line,
   CASE WHEN json_type(try_cast(line AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
        WHEN ({ident.replace('(j,', '(try_cast(line AS JSON),')}) IS NULL THEN 'missing_id' END AS reason
 FROM {spec.landing} WHERE file = '{spec.file}'""")
+    known = ", ".join(f"'{spec.file}'" for spec in S.ALL_SPECS)
+    for landing in ("ods_log_lines", "ods_catalog_lines"):
+        parts.append(f"""
+SELECT file, dt, line, CASE WHEN json_type(try_cast(line AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'not_json' END AS reason
+FROM {landing} WHERE file NOT IN ({known})""")
     return "SELECT * FROM (" + "\nUNION ALL".join(parts) + ") WHERE reason IS NOT NULL"
 
 

@@ -13,8 +13,9 @@ REGISTER_TOPIC = "register_topic"
 REGISTER_FIELDS = 3
 # Platform names by app id; any other app id is rejected.
 PLATFORMS = {"1": "PC", "2": "APP", "3": "Other"}
-WINDOW = "60 seconds"
-SLIDE = "6 seconds"
+# Windows start every SLIDE seconds and last PANES times as long.
+SLIDE = 6
+PANES = 10
 
 
 def _platform(appid):
@@ -71,17 +72,32 @@ def registration_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_platform(registrations(spark, tables_dir))
 
 
-def count_by_window(rows: DataFrame, size: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Registrations per platform in sliding event-time windows ``[s, s + size)``, with
-    ``s`` a whole multiple of ``slide`` since the epoch; windows without messages have
-    no row."""
-    w = F.window("createtime", size, slide)
+def count_by_pane(rows: DataFrame) -> DataFrame:
+    """Registrations per platform and pane; panes are SLIDE seconds long and start at whole
+    multiples of that since the epoch."""
     return (rows.where(F.col("createtime").isNotNull())
-            .groupBy(w.alias("w"), "platform").agg(F.count(F.lit(1)).alias("registrations"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            .groupBy(F.window("createtime", f"{SLIDE} seconds").alias("w"), "platform")
+            .agg(F.count(F.lit(1)).alias("registrations"))
+            .select(F.col("w.start").alias("pane"), "platform", "registrations"))
+
+
+def windows_of_panes(panes: DataFrame) -> DataFrame:
+    """Sliding event-time windows as sums of their panes; windows without messages have no row.
+
+    Panes are few however many messages they count, so each is repeated for its windows.
+    """
+    starts = F.transform(F.sequence(F.lit(0), F.lit(PANES - 1)), lambda k: F.timestamp_micros(
+        F.unix_micros("pane") - k.cast("bigint") * SLIDE * 1_000_000))
+    return (panes.select(F.explode(starts).alias("window_start"), "platform", "registrations")
+            .groupBy("window_start", "platform").agg(F.sum("registrations").alias("registrations"))
+            .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {SLIDE * PANES} SECONDS")).alias("window_end"),
                     "platform", "registrations"))
 
 
+def count_by_window(rows: DataFrame) -> DataFrame:
+    return windows_of_panes(count_by_pane(rows))
+
+
 def registration_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_window(registrations(spark, tables_dir))
 

@@ -10,8 +10,9 @@
   writes the absolute values of the keys it changed into its own ``_batch`` partition,
   and readers take the newest row per key.  Rewriting a batch's partition makes a
   replayed batch harmless; no batch rewrites rows it did not touch.  Compaction folds
-  everything into a new base and later batches go to that base's own folder, so readers
-  list one base and the batches after it, however long the stream has run.
+  the changes into a base split by key, of which only changed parts are written, and later
+  batches go to that base's own folder, so readers list one base and the batches after it,
+  however long the stream has run.
 """
 
 from __future__ import annotations
@@ -44,9 +45,34 @@ def write_partitions(df: DataFrame, path: str, partition_by=("dt", "dn"),
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def append_partitions(df: DataFrame, path: str, partition_by=("dt", "dn")) -> None:
-    """Append rows; partition values come from the rows."""
-    compact(df, tuple(partition_by)).write.mode("append").partitionBy(*partition_by).parquet(path)
+class AppendedTable:
+    """A partitioned table to which every run appends once.
+
+    A run's rows lie in a folder of their own, partitioned like the table.  Repeating a run
+    replaces that folder, and readers name the runs that count, so neither a run that
+    stopped halfway nor one that was repeated adds a row too many.
+    """
+
+    RUN = "_run"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ("dt", "dn")):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition_by = partition_by
+
+    def append(self, df: DataFrame, run: str) -> None:
+        compact(df, self.partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(*self.partition_by).parquet(f"{self.path}/{self.RUN}={run}")
+
+    def read(self, runs: list[str]) -> DataFrame:
+        """The rows of the given runs; other runs are not scanned."""
+        stored = f"{self.schema}, {self.RUN} string"
+        try:
+            df = self.spark.read.schema(stored).parquet(self.path)
+        except AnalysisException:
+            df = self.spark.createDataFrame([], stored)
+        return df.where(F.col(self.RUN).isin(runs)).drop(self.RUN)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -134,19 +160,43 @@ COMPACT_EVERY = 100
 
 
 class ChangeLogTable:
-    """Keyed serving table kept as per-batch change sets, read as newest row per key."""
+    """Keyed serving table kept as per-batch change sets, read as newest row per key.
+
+    The compacted base is split by a hash of the key; each part lies in the version folder
+    of the last compaction that changed one of its keys.
+    """
 
     BATCH = "_batch"
+    PART = "_part"
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: str, parts: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.schema = schema
+        self.parts = parts
         self._writing_after: int | None = None
 
-    def _changes_after(self, version: int | None) -> str:
-        """Folder of the batches written since base ``version`` (None: no base yet)."""
-        return f"{self.path}/after_{version or 0:08d}"
+    @property
+    def _base(self) -> str:
+        return f"{self.path}_base"
+
+    @property
+    def _stored(self) -> str:
+        return f"{self.schema}, {self.BATCH} bigint"
+
+    def _versions(self) -> dict[int, int]:
+        """The version folder of every part of the base (at most ``parts`` rows)."""
+        try:
+            rows = (self.spark.read.schema("version int, part int").json(f"{self._base}/_versions")
+                    .groupBy("part").agg(F.max("version")).collect())
+        except AnalysisException:
+            return {}
+        return dict(map(tuple, rows))
+
+    def _changes_after(self, version: int) -> str:
+        """Folder of the batches written since base ``version`` (0: no base yet)."""
+        return f"{self.path}/after_{version:08d}"
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Store the absolute values of the keys changed in one batch (idempotent per id).
@@ -154,55 +204,55 @@ class ChangeLogTable:
         A table has one writer, so the base version is looked up once.
         """
         if self._writing_after is None:
-            self._writing_after = self._base.current_version() or 0
+            self._writing_after = max(self._versions().values(), default=0)
         (compact(df.withColumn(self.BATCH, F.lit(int(batch_id)).cast("bigint")))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.BATCH).parquet(self._changes_after(self._writing_after)))
 
-    def changes(self, version: int | None) -> DataFrame | None:
-        """Change sets written since base ``version``."""
+    def _read(self, *paths: str) -> DataFrame:
         try:
-            df = self.spark.read.parquet(self._changes_after(version))
+            return self.spark.read.schema(self._stored).parquet(*paths)
         except AnalysisException:
-            return None
-        return df.withColumn(self.BATCH, F.col(self.BATCH).cast("bigint"))
-
-    @staticmethod
-    def latest(df: DataFrame, keys: list[str], batch_col: str | None = None,
-               keep_batch: bool = False) -> DataFrame:
-        """For each key its row of the newest batch (``batch_col``), or any one row."""
-        if batch_col is None:
-            return df.dropDuplicates(keys)
-        w = Window.partitionBy(*keys).orderBy(F.col(batch_col).desc())
-        out = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        return out if keep_batch else out.drop(batch_col)
-
-    @property
-    def _base(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}_base")
-
-    def _all_rows(self) -> DataFrame | None:
-        """Compacted base plus the change sets written after it, with their batch ids."""
-        table = self._base
-        version = table.current_version()
-        changes = self.changes(version)
-        if version is None:
-            return changes
-        base = self.spark.read.parquet(table.version_path(version))
-        return base if changes is None else base.unionByName(changes.select(*base.columns))
-
-    def read(self) -> DataFrame | None:
-        """Current rows: for each key the row of its newest batch."""
-        df = self._all_rows()
-        if df is None:
-            return None
-        return self.latest(df, self.keys, self.BATCH)
-
-    def compact(self) -> int | None:
-        """Fold all change sets into a new base version, so reads stop growing with the
-        number of batches.  Older change sets stay in place, where no reader looks."""
-        df = self._all_rows()
-        if df is None:
-            return None
-        self._writing_after = self._base.replace(self.latest(df, self.keys, self.BATCH, keep_batch=True))
-        return self._writing_after
+            return self.spark.createDataFrame([], self._stored)
+
+    def changes(self, version: int) -> DataFrame:
+        """Change sets written since base ``version``; none before the first batch."""
+        return self._read(self._changes_after(version))
+
+    def _part_paths(self, versions: dict[int, int]) -> list[str]:
+        return [f"{self._base}/v{version:08d}/{self.PART}={part}" for part, version in sorted(versions.items())]
+
+    def _newest(self, df: DataFrame) -> DataFrame:
+        """For each key its row of the newest batch."""
+        w = Window.partitionBy(*self.keys).orderBy(F.col(self.BATCH).desc())
+        return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+    def read(self) -> DataFrame:
+        """Current rows; an empty table with the same columns before the first batch."""
+        versions = self._versions()
+        df = self.changes(max(versions.values(), default=0))
+        if versions:
+            df = self._read(*self._part_paths(versions)).unionByName(df)
+        return self._newest(df).drop(self.BATCH)
+
+    def compact(self) -> int:
+        """Fold the change sets into the base, so reads stop growing with the number of
+        batches.  Only parts with a changed key are written anew; older change sets and
+        versions stay in place, where no reader looks.  Returns the base version."""
+        versions = self._versions()
+        current = max(versions.values(), default=0)
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")
+        changes = self.changes(current).withColumn(self.PART, part)
+        changed = [r[0] for r in changes.select(self.PART).distinct().collect()]
+        if not changed:
+            return current
+        touched = {p: v for p, v in versions.items() if p in changed}
+        if touched:
+            old = self._read(*self._part_paths(touched)).withColumn(self.PART, part)
+            changes = old.unionByName(changes)
+        (compact(self._newest(changes), (self.PART,)).write.mode("overwrite").partitionBy(self.PART)
+         .parquet(f"{self._base}/v{current + 1:08d}"))
+        (self.spark.createDataFrame([(current + 1, p) for p in changed], "version int, part int").coalesce(1)
+         .write.mode("append").json(f"{self._base}/_versions"))
+        self._writing_after = current + 1
+        return current + 1

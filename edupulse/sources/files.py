@@ -17,9 +17,12 @@ def json_object(text, schema: str) -> Column:
     not one JSON object (malformed, an array, a bare literal, empty, null or more than one).
 
     The text is read as the only element of an array, as the parser would otherwise ignore
-    whatever follows the first object.
+    whatever follows the first object.  A text with a closing bracket could end that array
+    early, so it also has to be readable as a field of an object.
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>",
                          {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", {"allowSingleQuotes": "false"})
+    whole = ~F.contains(text, F.lit("]")) | field.getField("v").isNotNull()
+    return F.when((F.size(parsed) == 1) & whole, F.get(parsed, 0))

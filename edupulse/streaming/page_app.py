@@ -22,13 +22,13 @@ from edupulse.functions.dates import day_key
 from edupulse.functions.ip import ip_to_number
 from edupulse.functions.text import field_at
 from edupulse.operators.ranges import MAX_BROADCAST_RANGES, bucketed_ranges, size_checked_broadcast
-from edupulse.plans.ledger import GROUPS
+from edupulse.plans.ledger import GROUPS, ledger_table
 from edupulse.plans.pages import (_page_id, classify_pages, conversion, ip_ranges,
                                   page_rejects, top_provinces_of)
 from edupulse.session import new_run_dir
 from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable
 from edupulse.sources.topics import read_topic_stream
-from edupulse.streaming.runner import run_to_end, start, topic_glob
+from edupulse.streaming.runner import FILES_PER_TRIGGER, run_to_end, start, topic_glob
 
 GROUP = GROUPS["page_topic"]
 
@@ -75,12 +75,13 @@ def running_state(records: DataFrame) -> DataFrame:
 class PageServingTables:
     def __init__(self, spark: SparkSession, base: str):
         self.base = base
-        self.pages = ChangeLogTable(spark, f"{base}/page_jump_rate", ["page_id"])
-        self.provinces = ChangeLogTable(spark, f"{base}/tmp_city_num_detail", ["province"])
+        self.pages = ChangeLogTable(spark, f"{base}/page_jump_rate", ["page_id"],
+                                    "page_id bigint, last_page_id bigint, next_page_id bigint, num bigint, jump_rate string")
+        self.provinces = ChangeLogTable(spark, f"{base}/tmp_city_num_detail", ["province"], "province string, num bigint")
         # Each batch has all ranks, so it replaces the whole snapshot.
-        self.top = ChangeLogTable(spark, f"{base}/top_city_num", ["rank"])
-        self.ledger = ChangeLogTable(spark, f"{base}/offset_manager",
-                                     ["groupid", "topic", "partition"])
+        self.top = ChangeLogTable(spark, f"{base}/top_city_num", ["rank"],
+                                  "rank int, province string, num bigint")
+        self.ledger = ledger_table(spark, base)
 
     def write(self, current: DataFrame, batch_id: int) -> None:
         """Store the complete current result of one batch (pages, provinces and
@@ -115,7 +116,7 @@ class PageServingTables:
 
 
 def start_page_app(spark: SparkSession, source: str, ranges: DataFrame, base: str,
-                   checkpoint: str, max_files_per_trigger: int | None = None,
+                   checkpoint: str, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                    available_now: bool = False, every: str = "3 seconds"):
     tables = PageServingTables(spark, base)
     stream = read_topic_stream(spark, source, max_files_per_trigger)
@@ -125,7 +126,7 @@ def start_page_app(spark: SparkSession, source: str, ranges: DataFrame, base: st
 
 
 def start_page_rejects(spark: SparkSession, source: str, base: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = False,
+                       max_files_per_trigger: int | None = FILES_PER_TRIGGER, available_now: bool = False,
                        every: str = "3 seconds"):
     """Quarantine page messages that are no JSON object, by broker day.
 

@@ -3,8 +3,8 @@
 The totals query keeps two kinds of keyed state: registrations per platform and the
 greatest offset per topic partition.  Both are few, so it runs in complete mode and every
 batch writes the complete totals and the ledger under its own batch id.  The window query
-keys state by window start and platform; its result is the complete one, so late messages
-still count in their own windows.
+counts each message once, in its pane of six seconds and platform; readers add up the ten
+panes of a window.  All panes are kept, so late messages still count in their own windows.
 """
 
 from __future__ import annotations
@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edupulse.functions.dates import day_key
-from edupulse.plans.ledger import GROUPS
-from edupulse.plans.registrations import (classify_registrations, count_by_window, registration_records,
-                                          registration_rejects)
+from edupulse.plans.ledger import GROUPS, ledger_table
+from edupulse.plans.registrations import (classify_registrations, count_by_pane, registration_records,
+                                          registration_rejects, windows_of_panes)
 from edupulse.session import new_run_dir
 from edupulse.sinks.tables import COMPACT_EVERY, ChangeLogTable
 from edupulse.sources.topics import read_topic_stream
-from edupulse.streaming.runner import run_to_end, start, topic_glob
+from edupulse.streaming.runner import FILES_PER_TRIGGER, run_to_end, start, topic_glob
 
 GROUP = GROUPS["register_topic"]
 
@@ -41,8 +41,9 @@ def running_state(messages: DataFrame) -> DataFrame:
 class RegisterServingTables:
     def __init__(self, spark: SparkSession, base: str):
         self.base = base
-        self.totals = ChangeLogTable(spark, f"{base}/registration_totals", ["platform"])
-        self.ledger = ChangeLogTable(spark, f"{base}/offset_manager", ["groupid", "topic", "partition"])
+        self.totals = ChangeLogTable(spark, f"{base}/registration_totals", ["platform"],
+                                     "platform string, registrations bigint")
+        self.ledger = ledger_table(spark, base)
 
     def write(self, current: DataFrame, batch_id: int) -> None:
         """Store the complete current totals and the ledger of one batch."""
@@ -61,7 +62,7 @@ class RegisterServingTables:
 
 
 def start_totals(spark: SparkSession, source: str, base: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, available_now: bool = False,
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER, available_now: bool = False,
                  every: str = "3 seconds"):
     tables = RegisterServingTables(spark, base)
     state = running_state(read_topic_stream(spark, source, max_files_per_trigger))
@@ -70,7 +71,7 @@ def start_totals(spark: SparkSession, source: str, base: str, checkpoint: str,
 
 
 def start_register_rejects(spark: SparkSession, source: str, base: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None, available_now: bool = False,
+                           max_files_per_trigger: int | None = FILES_PER_TRIGGER, available_now: bool = False,
                            every: str = "3 seconds"):
     """Quarantine registration messages that cannot be read, by broker day.
 
@@ -82,23 +83,28 @@ def start_register_rejects(spark: SparkSession, source: str, base: str, checkpoi
                  every=every, available_now=available_now)
 
 
-def windows_table(spark: SparkSession, base: str) -> ChangeLogTable:
-    return ChangeLogTable(spark, f"{base}/registration_windows", ["window_start", "platform"])
+def panes_table(spark: SparkSession, base: str) -> ChangeLogTable:
+    return ChangeLogTable(spark, f"{base}/registration_panes", ["pane", "platform"],
+                          "pane timestamp, platform string, registrations bigint")
+
+
+def read_windows(spark: SparkSession, base: str) -> DataFrame:
+    """The sliding windows, each the sum of the stored panes that it covers."""
+    return windows_of_panes(panes_table(spark, base).read())
 
 
 def start_windows(spark: SparkSession, source: str, base: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None, available_now: bool = False,
+                  max_files_per_trigger: int | None = FILES_PER_TRIGGER, available_now: bool = False,
                   every: str = "6 seconds"):
-    table = windows_table(spark, base)
+    table = panes_table(spark, base)
 
     def write(changed: DataFrame, batch_id: int) -> None:
         table.write_batch(changed, batch_id)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             table.compact()
 
-    windows = count_by_window(registration_records(read_topic_stream(spark, source,
-                                                                     max_files_per_trigger)))
-    return start(windows, checkpoint, foreach_batch=write, output_mode="update",
+    panes = count_by_pane(registration_records(read_topic_stream(spark, source, max_files_per_trigger)))
+    return start(panes, checkpoint, foreach_batch=write, output_mode="update",
                  every=every, available_now=available_now)
 
 
@@ -116,4 +122,4 @@ def streamed_registration_windows(spark: SparkSession, tables_dir: str) -> DataF
     base = new_run_dir(spark, "register-windows")
     run_to_end(start_windows(spark, topic_glob(tables_dir, "register_topic"), base, f"{base}/_checkpoint",
                              available_now=True))
-    return windows_table(spark, base).read().select("window_start", "window_end", "platform", "registrations")
+    return read_windows(spark, base).select("window_start", "window_end", "platform", "registrations")

@@ -4,8 +4,10 @@ that statement over the same tables (sf0.01 and the table copy with odd rows).""
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from edupulse.plans import answers, ledger, loads, members, pages, payments, quiz_dims, registrations, staff
+from edupulse.plans import (answers, ledger, loads, members, pages, payments, quiz_dims, registrations, reports,
+                            staff)
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -57,6 +59,9 @@ CASES = [
     (quiz_dims.build_course_dim, quiz_dims.BUILD_COURSE_DIM_SQL),
     (quiz_dims.build_paper_dim, quiz_dims.BUILD_PAPER_DIM_SQL),
     (quiz_dims.build_question_dim, quiz_dims.BUILD_QUESTION_DIM_SQL),
+    (reports.ad_return, reports.AD_RETURN_SQL),
+    (reports.site_daily_report, reports.SITE_DAILY_REPORT_SQL),
+    (reports.learner_visits, reports.LEARNER_VISITS_SQL),
     (staff.parse_staff_inferred, staff.STAFF_SQL),
     (staff.staff_projection, staff.STAFF_PROJECTION_SQL),
     (staff.staff_filter_by_id, staff.STAFF_FILTER_BY_ID_SQL),
@@ -90,3 +95,8 @@ def test_question_history_matches_reference_without_audit_columns(spark, sf001):
     cols = ["userid", "courseid", "pointid", "questionids"]
     assert_same(answers.point_question_history(spark, sf001), duck(sf001),
                 answers.POINT_QUESTION_HISTORY_SQL, cols)
+
+
+def test_question_discrimination_matches_reference_to_six_places(spark, scale_dir):
+    got = reports.question_discrimination(spark, scale_dir).withColumn("discrimination", F.round("discrimination", 6))
+    assert_same(got, duck(scale_dir), reports.QUESTION_DISCRIMINATION_SQL)

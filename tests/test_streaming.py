@@ -1,5 +1,6 @@
 """Streams equal the batch result after stops, restarts and replayed batches."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from edupulse.plans import answers, pages, registrations
 from edupulse.plans.ledger import ledger_rows
 from edupulse.plans.prediction import fit, predict
 from edupulse.sinks.tables import ChangeLogTable
-from edupulse.streaming import page_app, quiz_app, register_app
+from edupulse.streaming import archive_app, page_app, quiz_app, register_app
 from edupulse.streaming.runner import run_to_end
 from tests.oracle import rows_of_spark
 
@@ -102,7 +103,7 @@ def test_registration_totals_stream(spark, sf001, tmp_path):
 
 
 def test_replayed_batch_changes_nothing(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path / "t"), ["k"])
+    table = ChangeLogTable(spark, str(tmp_path / "t"), ["k"], "k int, v int")
     table.write_batch(spark.createDataFrame([(1, 5), (2, 7)], "k int, v int"), 0)
     table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
     before = sorted(map(tuple, table.read().collect()))
@@ -145,7 +146,7 @@ def test_topic_parse_job_quarantines_rejects(spark, sf001, tmp_path):
 
 
 def test_compaction_keeps_the_current_rows(spark, tmp_path):
-    table = ChangeLogTable(spark, str(tmp_path / "c"), ["k"])
+    table = ChangeLogTable(spark, str(tmp_path / "c"), ["k"], "k int, v int")
     table.write_batch(spark.createDataFrame([(1, 5), (2, 7)], "k int, v int"), 0)
     table.write_batch(spark.createDataFrame([(1, 6)], "k int, v int"), 1)
     table.compact()
@@ -157,13 +158,13 @@ def test_readers_list_only_batches_after_the_last_compaction(spark, tmp_path):
     path = str(tmp_path / "long")
     for batch in range(9):
         # a new object each time, as after a restart
-        table = ChangeLogTable(spark, path, ["k"])
+        table = ChangeLogTable(spark, path, ["k"], "k int, v int")
         table.write_batch(spark.createDataFrame([(batch % 4, batch)], "k int, v int"), batch)
         if batch % 3 == 2:
             table.compact()
     table.write_batch(spark.createDataFrame([(0, 8)], "k int, v int"), 8)
     table.write_batch(spark.createDataFrame([(7, 9)], "k int, v int"), 9)
-    current = ChangeLogTable(spark, path, ["k"]).read()
+    current = ChangeLogTable(spark, path, ["k"], "k int, v int").read()
     assert sorted(map(tuple, current.collect())) == [(0, 8), (1, 5), (2, 6), (3, 7), (7, 9)]
     batches = {f.split("_batch=")[1].split("/")[0] for f in current.inputFiles() if "_batch=" in f}
     assert batches == {"8", "9"}
@@ -175,6 +176,51 @@ def test_registration_windows_stream_equals_batch(spark, sf001, tmp_path):
                                    str(tmp_path / "out"), str(tmp_path / "ckpt"),
                                    max_files_per_trigger=1, available_now=True)
     run_to_end(q)
-    got = ChangeLogTable(spark, str(tmp_path / "out" / "registration_windows"),
-                         ["window_start", "platform"]).read()
+    got = register_app.read_windows(spark, str(tmp_path / "out"))
     assert rows_of_spark(got) == rows_of_spark(registrations.registration_windows(spark, sf001))
+
+
+TOPIC = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
+# Each registered stream with the columns that it returns.
+STREAMS = {
+    quiz_app.streamed_point_mastery: "userid", quiz_app.streamed_question_history: "questionids",
+    quiz_app.quiz_mastery_stream: "rows", page_app.page_metrics_stream: "rows", page_app.streamed_page_totals: "num",
+    page_app.streamed_province_totals: "num", register_app.registration_stream_totals: "registrations",
+    register_app.streamed_registration_windows: "window_end", archive_app.archive_raw_logs: "value"}
+
+
+def test_streams_start_from_nothing_and_count_the_first_message(spark, tables):
+    at = dt.datetime(2024, 3, 1, 12)
+    # Made-up messages, one for each topic.
+    first = {"quiz_topic": "1\t2\t3\t4\t1\t2024-03-01 11:59:00", "register_topic": "1\t2\t2024-03-01 11:59:00",
+             "page_topic": '{"page_id":"1","last_page_id":"0","next_page_id":"2","ip":"1.0.0.1"}'}
+    ranges = {"ip_ranges": ([(16777216, 16777471, "c|0|p|t|n")], "ip_start bigint, ip_end bigint, region string")}
+    empty = tables(**{t: ([], TOPIC) for t in first}, **ranges)
+    for stream, column in STREAMS.items():
+        rows = stream(spark, empty)
+        assert column in rows.columns
+        assert all(r["rows"] == 0 for r in rows.collect()) if column == "rows" else rows.count() == 0
+    for name, value in first.items():
+        spark.createDataFrame([(name, 0, 0, at, None, value)], TOPIC).write.mode("append").parquet(f"{empty}/{name}.parquet")
+    for stream, column in STREAMS.items():
+        rows = stream(spark, empty).collect()
+        assert all(r["rows"] == 1 for r in rows) if column == "rows" else len(rows) == (10 if column == "window_end" else 1)
+
+
+def test_compaction_writes_only_parts_with_changed_keys(spark, tmp_path):
+    table = ChangeLogTable(spark, str(tmp_path / "p"), ["k"], "k int, v int", parts=8)
+    table.write_batch(spark.createDataFrame([(k, 0) for k in range(100)], "k int, v int"), 0)
+    assert table.compact() == 1
+    table.write_batch(spark.createDataFrame([(5, 1), (200, 1)], "k int, v int"), 1)
+    assert table.compact() == 2
+    assert len(os.listdir(tmp_path / "p_base" / "v00000001")) == 8
+    assert 1 <= sum(f.startswith("_part=") for f in os.listdir(tmp_path / "p_base" / "v00000002")) <= 2
+    assert sorted(map(tuple, table.read().collect())) == sorted(({k: 0 for k in range(100)} | {5: 1, 200: 1}).items())
+    assert table.compact() == 2
+
+
+def test_archived_messages_keep_their_line_breaks(spark, tables):
+    values = ["plain", "two\nlines", "\\n is no break", "\\\n", "\r\n\\\\r", "", "tab\t\\"]
+    at = dt.datetime(2024, 3, 1)
+    folder = tables(page_topic=([("page_topic", 0, i, at, None, v) for i, v in enumerate(values)], TOPIC))
+    assert sorted(r.value for r in archive_app.archive_raw_logs(spark, folder).collect()) == sorted(values)
