@@ -124,12 +124,6 @@ def staff_any_n(spark, tables_dir, n: int = SAMPLE_ROWS):
     return staff(spark, tables_dir).limit(n)
 
 
-def rank_with_window(df: DataFrame) -> DataFrame:
-    """The plain window form of the department ranking, for small inputs."""
-    w = Window.partitionBy("deptno").orderBy(*rank_order())
-    return df.withColumn("rn", F.row_number().over(w))
-
-
 # Reference SQL (DuckDB dialect) stating what each query returns, used by the tests.
 
 STAFF_SQL = r"""
