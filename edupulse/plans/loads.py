@@ -17,6 +17,7 @@ from edupulse.operators.latest import one_latest_row
 from edupulse.operators.merge import upsert
 from edupulse.operators.records import (STATUS, good_records, parse_records,
                                         rejected_lines)
+from edupulse.sinks.erased import without_erased
 from edupulse.sinks.tables import VersionedTable, write_partitions
 from edupulse.sources.files import json_object
 from edupulse.sources.landing import landed_lines
@@ -214,8 +215,9 @@ def run_detail_load(spark: SparkSession, tables_dir: str, spec: S.RecordSpec,
     try:
         target = f"{warehouse}/{spec.table}"
         detail = finish_records(spec, good_records(parsed, spec))
-        write_partitions(detail, target, ("dt", "dn"))
-        write_partitions(rejected_lines(parsed), f"{warehouse}/quarantine/{spec.table}", ("dt",))
+        write_partitions(without_erased(detail, warehouse), target, ("dt", "dn"))
+        write_partitions(without_erased(rejected_lines(parsed), warehouse),
+                         f"{warehouse}/quarantine/{spec.table}", ("dt",))
     finally:
         parsed.unpersist()
     return spark.read.schema(detail.schema).parquet(target)

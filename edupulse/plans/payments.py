@@ -17,6 +17,7 @@ from edupulse.operators.ranges import size_checked_broadcast
 from edupulse.plans.loads import (MEMBER_DETAIL_SQL, PAYMENT_DETAIL_SQL, VIP_LEVEL_LOOKUP_SQL,
                                   lookup, records)
 from edupulse.session import reliable_checkpoint
+from edupulse.sinks.erased import without_erased
 from edupulse.sinks.history_store import PaymentHistoryStore
 from edupulse.sinks.tables import VersionedTable
 
@@ -86,7 +87,7 @@ def replace_payment_history(spark: SparkSession, tables_dir: str, warehouse: str
                             detail_dir: str | None = None) -> DataFrame:
     """Rebuild the history and make it the current version of ``dws_member_zipper``."""
     table = VersionedTable(spark, f"{warehouse}/dws_member_zipper")
-    table.replace(rebuild_payment_history(spark, tables_dir, detail_dir))
+    table.replace(without_erased(rebuild_payment_history(spark, tables_dir, detail_dir), warehouse))
     return table.read()
 
 
@@ -106,7 +107,7 @@ def advance_payment_history(spark: SparkSession, tables_dir: str,
     # its own partition instead of re-parsing the payment log.
     staged = f"{warehouse}/daily_payment_delta"
     computed = daily_payment_delta(spark, tables_dir).where(F.col("start_time").isNotNull())
-    computed.write.mode("overwrite").partitionBy("dt").parquet(staged)
+    without_erased(computed, warehouse).write.mode("overwrite").partitionBy("dt").parquet(staged)
     deltas = spark.read.schema(computed.schema).parquet(staged)
     days = sorted(r["dt"] for r in deltas.select("dt").distinct().collect())
     for day in days:

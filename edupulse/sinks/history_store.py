@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from edupulse.functions.dates import open_end
 from edupulse.operators.history import HISTORY_COLUMNS, advance_history, rewind_history
-from edupulse.sinks.tables import VersionedTable
+from edupulse.operators.members import MemberSet
+from edupulse.sinks.tables import VersionedTable, erase_rows
 
 ROW_SCHEMA = ("uid bigint, dn string, paymoney decimal(20,4), vip_level string, "
               "start_time date, end_time date")
@@ -88,6 +89,12 @@ class PaymentHistoryStore:
         closed = self._closed(g)
         return out if closed is None else out.unionByName(closed)
 
+    def erase(self, members: MemberSet) -> None:
+        """Remove members from open and closed rows of every generation."""
+        for g in range(self.state()[0] + 1):
+            self._open(g).erase(members)
+            erase_rows(self.spark, f"{self._path(g)}/closed", ROW_SCHEMA + ", end_day string", ("end_day",), members)
+
     def _write(self, g: int, rows: DataFrame, day: str | None) -> None:
         """Store rows: the open ones as the next open version, the closed ones in the
         folder of ``day`` (or, for a whole rewrite, in a folder per closing day)."""

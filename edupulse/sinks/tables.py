@@ -17,10 +17,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from edupulse.operators.members import MemberSet
+
 
 def compact(df: DataFrame, partition_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Rebalance rows before a write so each output partition gets few, well-sized files.
@@ -45,6 +49,33 @@ def write_partitions(df: DataFrame, path: str, partition_by=("dt", "dn"),
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def erase_rows(spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...], members: MemberSet) -> None:
+    """Remove the rows of ``members`` for good; only partitions that hold some are written anew.
+
+    ``schema`` names the partition columns too.  Nothing happens where no table is.  A stopped
+    run can be repeated: a partition is replaced only when its remaining rows are all written.
+    """
+    def folders_with_members() -> list[str]:
+        """At most one a partition."""
+        rows = members.rows_of(table.select("*", F.col("_metadata.file_path").alias("_file")))
+        return [unquote(r[0]) for r in rows.select(F.regexp_replace("_file", "/[^/]*$", "")).distinct().collect()]
+
+    reader = spark.read.schema(schema)
+    try:
+        table = reader.parquet(path)
+    except AnalysisException:
+        return
+    folders = folders_with_members()
+    if not folders:
+        return
+    write_partitions(members.removed_from(reader.option("basePath", path).parquet(*folders)), path, partition_by)
+    # No row is left of some partitions, so the write above did not touch them.
+    table = reader.parquet(path)
+    none = table.drop(*partition_by).limit(0)
+    for folder in folders_with_members():
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+
+
 class AppendedTable:
     """A partitioned table to which every run appends once.
 
@@ -74,6 +105,10 @@ class AppendedTable:
             df = self.spark.createDataFrame([], stored)
         return df.where(F.col(self.RUN).isin(runs)).drop(self.RUN)
 
+    def erase(self, members: MemberSet) -> None:
+        """Remove members from all runs."""
+        erase_rows(self.spark, self.path, f"{self.schema}, {self.RUN} string", (self.RUN, *self.partition_by), members)
+
 
 def read_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a partitioned table; partition values stay text (``dt`` is not a number)."""
@@ -154,6 +189,18 @@ class VersionedTable:
         self.commit(version, tag)
         return version
 
+    def erase(self, members: MemberSet) -> None:
+        """Go on without the rows of ``members``, and empty older versions that hold any."""
+        rows = self.read()
+        if rows is None:
+            return
+        if not members.rows_of(rows).isEmpty():
+            self.replace(members.removed_from(rows), tag=self.current_tag())
+        for version in range(1, self.current_version()):
+            old = self.spark.read.parquet(self.version_path(version))
+            if not members.rows_of(old).isEmpty():
+                self.spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(self.version_path(version))
+
 
 # Streaming applications fold their change sets into a compacted base this often.
 COMPACT_EVERY = 100
@@ -256,3 +303,9 @@ class ChangeLogTable:
          .write.mode("append").json(f"{self._base}/_versions"))
         self._writing_after = current + 1
         return current + 1
+
+    def erase(self, members: MemberSet) -> None:
+        """Remove members from every change set and every version of the base."""
+        for version in range(max(self._versions().values(), default=0) + 1):
+            erase_rows(self.spark, self._changes_after(version), self._stored, (self.BATCH,), members)
+            erase_rows(self.spark, f"{self._base}/v{version:08d}", f"{self._stored}, {self.PART} int", (self.PART,), members)
