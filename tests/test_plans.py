@@ -42,3 +42,13 @@ def test_no_python_or_quadratic_operators(spark, sf001):
 def test_aggregations_combine_before_the_shuffle(spark, sf001):
     plan = _plan(pages.page_totals(spark, sf001).where(F.col("num") > 0))
     assert "partial_count" in plan
+
+
+def test_answers_multiply_only_after_the_last_shuffle(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(quiz_dims.user_paper_detail(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    last_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "chapterid" in last_join
