@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from edupulse import schemas as S
 from edupulse.plans import loads, members, pages, quiz_dims
+from edupulse.sinks import tables as tables_module
 from edupulse.streaming import archive_app
 from edupulse.streaming.runner import run_to_end
 
@@ -207,3 +208,13 @@ def test_first_and_returning_payers_of_a_day(spark, tables):
     again = sorted((r.uid, float(r.paid_before), float(r.paid_today), float(r.total))
                    for r in payments.returning_payers(spark, d, "20240307").collect())
     assert again == [(1, 5.0, 3.0, 8.0), (4, 0.0, 0.0, 0.0)]
+
+
+def test_wide_facts_are_written_by_the_tasks_that_joined_them(spark, sf001, tmp_path, monkeypatch):
+    moved, compact = [], tables_module.compact
+    monkeypatch.setattr(tables_module, "compact", lambda df, keys=(): moved.append(df.columns) or compact(df, keys))
+    quiz_dims.write_quiz_warehouse(spark, sf001, str(tmp_path))
+    assert len(moved) == 5 and max(map(len, moved)) == 40
+    days = list((tmp_path / "dws_user_paper_detail").glob("dt=*/dn=*"))
+    files = list((tmp_path / "dws_user_paper_detail").glob("dt=*/dn=*/*.parquet"))
+    assert len(days) <= len(files) <= len(days) + 8  # eight tasks, each with neighbouring days
