@@ -4,6 +4,7 @@ import os
 import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from edupulse import schemas as S
 from edupulse.operators.members import MemberSet
@@ -74,6 +75,16 @@ def test_partitions_that_held_nobody_else_become_empty(spark, tmp_path):
     erase_rows(spark, f"{path}-missing", schema, ("dt", "dn"), gone)
 
 
+def test_rows_that_stay_are_not_shuffled(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "uid bigint, dt string, dn string"
+    rows = [(uid, str(day), "a") for uid in range(9) for day in range(4)]
+    spark.createDataFrame(rows, schema).repartition(1).write.partitionBy("dt", "dn").parquet(path)
+    monkeypatch.setattr("edupulse.sinks.tables.compact", lambda *_: pytest.fail("the rows were shuffled"))
+    erase_rows(spark, path, schema, ("dt", "dn"), MemberSet(spark.createDataFrame([(7,)], "member bigint")))
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(path).collect())) == sorted(r for r in rows if r[0] != 7)
+    assert len(list((tmp_path / "t").glob("dt=*/dn=*/*.parquet"))) == 4
+
+
 def test_change_logs_and_histories_forget_members_in_all_versions(spark, tmp_path):
     gone = MemberSet(spark.createDataFrame([(7,)], "member bigint"))
     log = ChangeLogTable(spark, str(tmp_path / "log"), ["userid"], "userid bigint, n bigint", parts=3)
