@@ -52,3 +52,12 @@ def test_answers_multiply_only_after_the_last_shuffle(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     last_join = next(line for line in plan.splitlines() if "Join" in line)
     assert "chapterid" in last_join
+
+
+def test_a_preview_sorts_answers_before_they_multiply(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(quiz_dims.preview_paper_detail(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "chapterid" in next(line for line in plan.splitlines() if "Join" in line)
