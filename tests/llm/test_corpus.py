@@ -112,6 +112,14 @@ def test_repeated_spans_equal_a_set_of_all_windows(docs, texts, anchor_texts):
     assert cleaned.columns == docs.columns and cleaned.count() == len(texts)
 
 
+def test_anchors_of_many_documents_name_their_documents_in_little_room(spark):
+    numbers = np.random.default_rng(5).integers(0, 10 ** 6, (300, 60))
+    docs = spark.createDataFrame([(i, " ".join(map(str, row))) for i, row in enumerate(numbers)], "doc_id bigint, text string")
+    sent = repeated_spans._send_anchors(docs.coalesce(1), 50).toArrow()
+    room = {c: sum(map(len, sent[c].to_pylist())) for c in ("keys", "ids", "counts")}
+    assert 0 < 2 * (room["ids"] + room["counts"]) < room["keys"]
+
+
 def test_texts_around_an_anchor_are_copies_only_if_all_bits_agree():
     keys = np.array([(1, 1 << 40), (1, (1 << 40) + 1), (1, 1 << 40)], repeated_spans.KEY)
     table = pa.table({"block": [0], "keys": [keys.tobytes()], "ids": [np.arange(3).tobytes()],
