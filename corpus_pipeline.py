@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edupulse.llm.blocks import spread_rows
 from edupulse.llm.language_id import keep_known_languages, train_languages
 from edupulse.llm.near_duplicates import near_duplicate_groups
 from edupulse.llm.packing import pack_documents
@@ -19,7 +20,7 @@ from edupulse.session import new_run_dir
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled ones are in."""
-    return keep_known_languages(docs, train_languages(docs))
+    return keep_known_languages(spread_rows(docs), train_languages(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,9 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from edupulse.llm import (bpe, fingerprints, language_id, license_scan, near_duplicates, packing, pretokens,
                           quality, repeated_spans, text_search, url_filter)
+from edupulse.llm.blocks import spread_rows
 from edupulse.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, score string, block int, n_chars int"
@@ -321,3 +324,17 @@ def test_a_text_full_of_notices_takes_linear_time(spark):
     exact = [s.first_word for s in row.spans if (s.label, s.edits) == ("mit", 0)]
     assert exact == list(range(2, 7 * 25_000, 7))
     assert sum(s.label == "apache" for s in row.spans) == 25_000
+
+
+def test_one_large_row_group_is_dealt_out(spark, tmp_path):
+    # Made-up texts of hexadecimal digits, all in one row group.
+    text = F.concat_ws(" ", *(F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(16)))
+    spark.range(6000).select((F.col("id") % 5000).alias("doc_id"), text.alias("text"), F.lit("en").alias("lang")) \
+        .coalesce(1).write.parquet(str(tmp_path / "one"))
+    docs = spark.read.parquet(str(tmp_path / "one"))
+    kept = corpus_pipeline.known_languages(spark, docs, str(tmp_path))
+    sizes = [r[1] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 5000 and max(sizes) < sum(sizes) / 2
+    assert sorted(spread_rows(docs).collect()) == sorted(docs.collect())
+    few = docs.limit(100)
+    assert spread_rows(few) is few
