@@ -298,6 +298,19 @@ def test_pruned_search_of_a_shard_finds_the_best():
         assert set(best) <= set(found.tolist()) and np.allclose(np.sort(got)[-5:], np.sort(scores)[-5:])
 
 
+def test_search_scores_common_and_rare_terms(monkeypatch):
+    monkeypatch.setattr(text_search, "COMMON_TERMS", 5)
+    test_pruned_search_of_a_shard_finds_the_best()
+
+
+def test_lists_to_merge_do_not_grow_with_the_partitions(spark, docs):
+    queries = docs.where("doc_id % 4 = 0").selectExpr("doc_id as q", "text")
+    asked = text_search.read_queries(text_search.query_terms(queries, "q").toArrow(), "q")
+    many = docs.repartition(40)
+    found = text_search.search_block(many, asked, "q", "bigint", 4, 1000)
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in found._jdf.queryExecution().toString()
+
+
 def test_long_words_keep_apart(spark):
     # Two words of over 4,096 characters that weighted sums of characters would confuse.
     first, second = "a" + "k" * 4095 + "b", "d" + "k" * 4095 + "a"
