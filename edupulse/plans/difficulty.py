@@ -20,16 +20,32 @@ STRETCH = 1.4
 LONGEST_STEP = 1.0
 
 
+def dealt_out(pairs: DataFrame, key: str) -> DataFrame:
+    """``pairs`` stored by ``key``, so that joins on it do not shuffle them again.
+
+    Spark knows how stored rows are dealt out only if no adaptive plan wrote them.
+    """
+    conf, setting = pairs.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return reliable_checkpoint(pairs.repartition(int(conf.get("spark.sql.shuffle.partitions")), key))
+    finally:
+        conf.set(setting, before)
+
+
 def improve(pairs: DataFrame, learners: DataFrame, questions: DataFrame, key: str) -> DataFrame:
     """One step for all learners (``key`` userid) or all questions (questionid).
 
+    The values that stay meet the pairs first, so that these are shuffled once, by ``key``.
     Returns the key, its new value and ``slope``, the derivative of the log posterior before
     the step.
     """
     value, sign = ("ability", 1.0) if key == "userid" else ("difficulty", -1.0)
     chance = 1 / (1 + F.exp(F.col("difficulty") - F.col("ability")))
-    sums = (pairs.join(learners.select("userid", "ability"), "userid")
-            .join(questions.select("questionid", "difficulty"), "questionid").withColumn("chance", chance)
+    sides = [(questions.select("questionid", "difficulty"), "questionid"), (learners.select("userid", "ability"), "userid")]
+    (first, on_first), (last, on_last) = sides if key == "userid" else sides[::-1]
+    sums = (pairs.join(first, on_first).join(last, on_last).withColumn("chance", chance)
             .groupBy(key).agg(F.first(value).alias(value),
                               F.sum(F.col("correct") - F.col("attempts") * F.col("chance")).alias("surplus"),
                               F.sum(F.col("attempts") * F.col("chance") * (1 - F.col("chance"))).alias("bend")))
@@ -53,10 +69,11 @@ def fit_difficulty(pairs: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
     learners = pairs.select("userid", F.lit(0.0).alias("ability")).distinct()
     questions = pairs.select("questionid", F.lit(0.0).alias("difficulty")).distinct()
+    by_learner, by_question = dealt_out(pairs, "userid"), dealt_out(pairs, "questionid")
     sweep, distance = 0, float("inf")
     while distance > tolerance:
-        learners = stored(improve(pairs, learners, questions, "userid"), f"learners-{sweep}")
-        questions = stored(improve(pairs, learners, questions, "questionid"), f"questions-{sweep}")
+        learners = stored(improve(by_question, learners, questions, "userid"), f"learners-{sweep}")
+        questions = stored(improve(by_learner, learners, questions, "questionid"), f"questions-{sweep}")
         sweep += 1
         slopes = learners.select("slope").unionByName(questions.select("slope"))
         distance = (slopes.agg(F.sum(F.col("slope") * F.col("slope"))).first()[0] or 0.0) ** 0.5

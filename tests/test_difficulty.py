@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from edupulse.plans.difficulty import calibrate_question_difficulty
+from edupulse.plans.difficulty import calibrate_question_difficulty, dealt_out
 
 TOPIC = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 
@@ -42,3 +42,13 @@ def test_difficulty_equals_a_plain_solution(spark, tables):
 
 def test_no_answers_give_no_questions(spark, tables):
     assert calibrate_question_difficulty(spark, tables(quiz_topic=([], TOPIC))).count() == 0
+
+
+def test_stored_pairs_are_not_shuffled_again(spark):
+    pairs = spark.range(100).selectExpr("id % 7 AS userid", "cast(id % 11 AS string) AS questionid", "1L AS attempts", "0L AS correct")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    for key in ("userid", "questionid"):
+        stored = dealt_out(pairs, key)
+        assert "Exchange" not in stored.groupBy(key).count()._jdf.queryExecution().executedPlan().toString()
+        assert sorted(stored.collect()) == sorted(pairs.collect())
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
