@@ -84,6 +84,19 @@ def test_quiz_dimensions_scores_and_fact(spark, tables):
     assert [(r.userid, r.dt) for r in quiz_dims.preview_paper_detail(spark, d).collect()] == [(2, "20240302")]
 
 
+def test_answers_are_not_sorted_for_large_dimensions(spark, tables, monkeypatch):
+    d = quiz(tables)
+    keys = ("userid", "dt", "lasttime", "pointid", "paperviewid", "questionid", "score")
+    expected = rows_of(quiz_dims.user_paper_detail(spark, d).select(*keys))
+    monkeypatch.setattr(quiz_dims, "LARGE_DIMENSION", 1)
+    fact = quiz_dims.user_paper_detail(spark, d)
+    joins = [line for line in fact._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    for key in ("chapterid", "questionid", "paperviewid"):
+        assert "ShuffledHashJoin" in next(line for line in joins if key in line)
+    assert len(expected) == 9 and rows_of(fact.select(*keys)) == expected
+    assert [r.userid for r in quiz_dims.preview_paper_detail(spark, d).collect()] == [2]
+
+
 def test_active_learners_and_merged_page_totals(spark, tables):
     quiz_lines = [("qz_log", 0, i, None, None, value) for i, value in enumerate([
         "1\t1\t1\t5\t1\t2024-03-01 23:59:59", "1\t1\t1\t5\t0\t2024-03-01 00:00:00", "2\t1\t1\t5\t1\t2024-03-02 00:00:00", "2\t1"])]
